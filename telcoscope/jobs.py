@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telcoscope.operators import approx, quality
 from telcoscope.plans import billing_reports as br
 from telcoscope.plans import complaint_reports as cr
 from telcoscope.plans import customer_profile as cp
 from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
-from telcoscope.sources.tables import read_raw
+from telcoscope.plans import generate, ingest, runs
+from telcoscope.plans.summary import executive_summary as _executive_summary
+from telcoscope.session import new_work_dir
+from telcoscope.sources import sinks
+from telcoscope.sources.tables import load_summary, read_raw, read_tables
+from telcoscope.sources.tables import load_tables as _load_tables
 
 
 def _customers(spark, data_dir):
@@ -209,3 +215,136 @@ def at_risk_customers_corrected(spark: SparkSession, data_dir: str) -> DataFrame
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return cp.customer_360(_customers(spark, data_dir), _usage(spark, data_dir),
                            _billing(spark, data_dir), _complaints(spark, data_dir))
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _executive_summary(_customers(spark, data_dir), _complaints(spark, data_dir),
+                              _billing(spark, data_dir))
+
+
+# Data quality.
+
+def _stored(spark, data_dir):
+    return read_tables(spark, data_dir).by_stored_name()
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_profile(_stored(spark, data_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_report(_usage(spark, data_dir), _billing(spark, data_dir))
+
+
+def orphan_fact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = _stored(spark, data_dir)
+    facts = {k: stored[k] for k in ("usage_sessions", "billing", "complaints")}
+    return quality.orphan_fact_report(stored["customers"], facts,
+                                      orphan_dir=new_work_dir(spark, "orphan_records"))
+
+
+def canonical_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.canonical_value_audit(_stored(spark, data_dir))
+
+
+# Approximate aggregates.
+
+def approx_distinct_active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_active_customers_by_month(_usage(spark, data_dir))
+
+
+def approx_distinct_complainers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_complainers_by_type(_complaints(spark, data_dir))
+
+
+def approx_usage_quantiles_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_usage_quantiles_by_plan(_usage(spark, data_dir), _customers(spark, data_dir))
+
+
+def approx_heavy_data_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_data_users(_usage(spark, data_dir))
+
+
+# Loading, writing and whole runs.
+
+def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_summary(_load_tables(spark, data_dir))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.table_row_counts(read_tables(spark, data_dir))
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_reports(read_tables(spark, data_dir))
+
+
+def query_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.query_script_run(_load_tables(spark, data_dir))
+
+
+def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.sql_query(spark, _load_tables(spark, data_dir), runs.CHURN_BY_CONTRACT_SQL)
+
+
+def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.export_dataset(spark, _stored(spark, data_dir), new_work_dir(spark, "export_dataset"))
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.export_reports(spark, runs.exported_reports(read_tables(spark, data_dir)),
+                                new_work_dir(spark, "export_reports"))
+
+
+def report_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.report_export_run(spark, _load_tables(spark, data_dir),
+                                  new_work_dir(spark, "report_export_run"))
+
+
+def dashboard_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.dashboard_dataset_export(spark, read_tables(spark, data_dir),
+                                         new_work_dir(spark, "dashboard_dataset_export"))
+
+
+def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.raw_table_ingest(spark, data_dir, new_work_dir(spark, "raw_table_ingest"))
+
+
+# Synthetic data.  The generated sizes follow the stored tables of ``data_dir`` so the
+# work grows with the data set; the plan catalogue is read from it too.
+
+def _stored_sizes(spark, data_dir):
+    names = ["customers", "usage_sessions", "billing", "complaints"]
+    counts = sinks.row_counts({n: read_raw(spark, data_dir, n) for n in names}).collect()
+    return {r["table_name"]: r["row_count"] for r in counts}
+
+
+def gen_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _stored_sizes(spark, data_dir)["customers"]
+    return generate.gen_customers(spark, _plans(spark, data_dir), n=n)
+
+
+def gen_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    sizes, plans = _stored_sizes(spark, data_dir), _plans(spark, data_dir)
+    customers = generate.gen_customers(spark, plans, n=sizes["customers"])
+    return generate.gen_usage(spark, customers, plans, n=sizes["usage_sessions"],
+                              n_customers=sizes["customers"])
+
+
+def gen_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    sizes, plans = _stored_sizes(spark, data_dir), _plans(spark, data_dir)
+    customers = generate.gen_customers(spark, plans, n=sizes["customers"])
+    return generate.gen_billing(spark, customers, n=sizes["billing"], n_customers=sizes["customers"])
+
+
+def gen_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    sizes = _stored_sizes(spark, data_dir)
+    return generate.gen_complaints(spark, n=sizes["complaints"], n_customers=sizes["customers"])
+
+
+def dataset_generation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    sizes = _stored_sizes(spark, data_dir)
+    return generate.dataset_generation_run(
+        spark, _plans(spark, data_dir), new_work_dir(spark, "dataset_generation_run"),
+        n_customers=sizes["customers"], n_usage=sizes["usage_sessions"], n_billing=sizes["billing"],
+        n_complaints=sizes["complaints"])

@@ -125,7 +125,8 @@ def csv_read_schema(schema: T.StructType) -> T.StructType:
                                        else f.dataType, True) for f in schema.fields])
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             timestamp_format: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder of a subscriber table.
 
     With ``schema`` every integer column is parsed as a double in FAILFAST mode and
@@ -135,6 +136,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("escape", '"').option("mode", "FAILFAST"))
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     df = reader.schema(csv_read_schema(schema)).csv(path)
