@@ -7,6 +7,8 @@ folder below the session's ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telcoscope.operators import approx, quality
@@ -15,10 +17,11 @@ from telcoscope.plans import complaint_reports as cr
 from telcoscope.plans import customer_profile as cp
 from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
-from telcoscope.plans import generate, ingest, runs
+from telcoscope.plans import churn_model, generate, ingest, rollup, runs, segmentation
 from telcoscope.plans.summary import executive_summary as _executive_summary
-from telcoscope.session import new_work_dir
+from telcoscope.session import new_work_dir, shared_root
 from telcoscope.sources import sinks
+from telcoscope.streaming import live_reports as live
 from telcoscope.sources.tables import load_summary, read_raw, read_tables
 from telcoscope.sources.tables import load_tables as _load_tables
 
@@ -348,3 +351,71 @@ def dataset_generation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _plans(spark, data_dir), new_work_dir(spark, "dataset_generation_run"),
         n_customers=sizes["customers"], n_usage=sizes["usage_sessions"], n_billing=sizes["billing"],
         n_complaints=sizes["complaints"])
+
+
+# Streaming: the stored table file is the landing folder's only matching file.
+
+def _stream_dirs(spark, name):
+    work = new_work_dir(spark, name)
+    return f"{work}/checkpoint", f"{work}/output"
+
+
+def streaming_monthly_billing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_monthly_billing_trend")
+    return live.streaming_monthly_billing_trend(spark, data_dir, ck, out, file_glob="billing.parquet")
+
+
+def streaming_network_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_network_usage_profile")
+    return live.streaming_network_usage_profile(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
+
+
+def streaming_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_open_complaints")
+    return live.streaming_open_complaints(spark, data_dir, ck, out, file_glob="complaints.parquet")
+
+
+def streaming_daily_network_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_daily_network_windows")
+    return live.streaming_daily_network_windows(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
+
+
+def usage_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "usage_stream_ingest")
+    return live.usage_stream_ingest(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
+
+
+def daily_usage_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup.daily_usage_rollup_upsert(spark, _usage(spark, data_dir),
+                                            new_work_dir(spark, "daily_usage_rollup"))
+
+
+def customer_usage_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segmentation.customer_usage_segmentation(_customers(spark, data_dir), _usage(spark, data_dir))
+
+
+# Churn model.  The model of a data set lives below the shared folder under a name
+# derived from the data folder, so scoring finds what training saved.
+
+def _model_dir(spark, data_dir):
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/telcoscope/churn_model/{digest}"
+
+
+def _all_tables(spark, data_dir):
+    return (_customers(spark, data_dir), _usage(spark, data_dir), _billing(spark, data_dir),
+            _complaints(spark, data_dir))
+
+
+def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_model.churn_model_training(*_all_tables(spark, data_dir), _model_dir(spark, data_dir))
+
+
+def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_dir = _model_dir(spark, data_dir)
+    tables = _all_tables(spark, data_dir)
+    try:
+        churn_model.load_model(model_dir)
+    except Exception:
+        churn_model.train_churn_model(churn_model.churn_features(*tables), model_dir)
+    return churn_model.churn_scoring(*tables, model_dir)
