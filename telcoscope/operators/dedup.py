@@ -1,10 +1,11 @@
 """Removal of repeated deliveries.
 
 Usage records and bills may be delivered more than once; a repeat is an exact copy
-carrying the same record id.  Reports count each id once.  ``dropDuplicates`` on the id
-is a hash shuffle on a near-unique key, so it spreads evenly whatever the customer
-skew, and map-side partial aggregation already removes copies that land in the same
-input split.
+carrying the same record id.  Reports count each id once.  Because copies are
+identical, de-duplicating the columns a report needs is a plain ``distinct`` over
+(id, columns): a hash aggregation with map-side partial de-duplication, keyed by a
+near-unique id so it spreads evenly whatever the customer skew.  Filters on the kept
+columns are pushed below it into the scan.
 """
 
 from __future__ import annotations
@@ -13,10 +14,6 @@ from pyspark.sql import DataFrame
 
 
 def one_per_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Keep one row per ``key``, projected to ``key`` and ``columns`` first.
-
-    Projecting before the shuffle keeps the exchange as narrow as the report needs.
-    Rows with a NULL key are kept once per distinct row.
-    """
+    """One row per ``key`` (repeats being exact copies), projected to ``key`` and ``columns``."""
     cols = [key] + [c for c in columns if c != key] if columns else df.columns
-    return df.select(*cols).dropDuplicates([key])
+    return df.select(*cols).distinct()
