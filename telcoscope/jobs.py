@@ -419,3 +419,11 @@ def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     except Exception:
         churn_model.train_churn_model(churn_model.churn_features(*tables), model_dir)
     return churn_model.churn_scoring(*tables, model_dir)
+
+
+def churn_by_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cu.churn_by_contract_type(_customers(spark, data_dir))
+
+
+def complaints_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cr.complaints_by_plan(_customers(spark, data_dir), _complaints(spark, data_dir))

@@ -317,3 +317,21 @@ SELECT plan_name, revenue_lost,
 FROM (SELECT plan_name, CAST({_LOST_SQL} AS BIGINT) AS revenue_lost FROM customers GROUP BY plan_name) p
 ORDER BY revenue_lost DESC, plan_name ASC NULLS LAST
 """
+
+
+def churn_by_contract_type(customers: DataFrame) -> DataFrame:
+    """Per contract type as stored (NULL a group): customers, churned, churn rate and mean fee."""
+    return (customers.groupBy("contract_type").agg(
+                F.count(F.lit(1)).alias("customers"),
+                F.sum("churned").cast("bigint").alias("churned"),
+                _churn_rate().alias("churn_rate_pct"),
+                mean_half_up("monthly_fee", 2).alias("avg_monthly_fee"))
+            .orderBy(F.desc_nulls_last("churn_rate_pct"), F.asc_nulls_last("contract_type")))
+
+
+CHURN_BY_CONTRACT_TYPE_SQL = f"""
+SELECT contract_type, COUNT(*) AS customers, CAST(SUM(churned) AS BIGINT) AS churned,
+       {pct_sql('SUM(churned)', 'COUNT(*)')} AS churn_rate_pct, {mean_sql('monthly_fee', 2)} AS avg_monthly_fee
+FROM customers GROUP BY contract_type
+ORDER BY churn_rate_pct DESC NULLS LAST, contract_type ASC NULLS LAST
+"""
