@@ -287,7 +287,7 @@ def query_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.sql_query(spark, _load_tables(spark, data_dir), runs.CHURN_BY_CONTRACT_SQL)
+    return runs.sql_query(spark, _load_tables(spark, data_dir), runs.CONTRACT_CHURN_QUERY)
 
 
 def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

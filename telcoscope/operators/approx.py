@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from telcoscope.functions.rounding import pct_half_up
 from telcoscope.operators.dedup import one_per_key
+from telcoscope.operators.skew import hot_key_join
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps every estimate
 # well inside a 5% error bound.
@@ -43,11 +44,15 @@ def approx_distinct_complainers_by_type(complaints: DataFrame, rsd: float = DIST
 
 def approx_usage_quantiles_by_plan(usage: DataFrame, customers: DataFrame,
                                    accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Median, 90th and 99th percentile of data per session for each customer plan."""
+    """Median, 90th and 99th percentile of data per session for each customer plan.
+
+    Quantiles need every session's value, so sessions cannot be summed per customer
+    before the join; the join splits hot customers off to a broadcast slice instead.
+    """
     data = (one_per_key(usage, "usage_id", "customer_id", "data_used_gb")
             .where(F.col("data_used_gb").isNotNull() & F.col("customer_id").isNotNull()))
     q = F.percentile_approx(F.col("data_used_gb").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return (data.join(customers.select("customer_id", "plan_name"), "customer_id")
+    return (hot_key_join(data, customers.select("customer_id", "plan_name"), "customer_id")
             .groupBy("plan_name")
             .agg(F.count(F.lit(1)).alias("sessions"), q.alias("q"))
             .select("plan_name", "sessions", F.col("q")[0].alias("p50_gb"), F.col("q")[1].alias("p90_gb"),

@@ -98,7 +98,7 @@ def sql_query(spark: SparkSession, t: Tables, text: str) -> DataFrame:
     return spark.sql(text)
 
 
-CHURN_BY_CONTRACT_SQL = """
+CONTRACT_CHURN_QUERY = """
 SELECT contract_type, COUNT(*) AS customers, SUM(churned) AS churned,
        CAST(ROUND(100.0 * SUM(churned) / COUNT(*), 1) AS DOUBLE) AS churn_rate_pct
 FROM customers GROUP BY contract_type ORDER BY churn_rate_pct DESC, contract_type
@@ -135,3 +135,64 @@ UNION ALL SELECT 'usage', COUNT(*), 9 FROM usage_sessions
 UNION ALL SELECT 'billing', COUNT(*), 8 FROM billing
 UNION ALL SELECT 'complaints', COUNT(*), 8 FROM complaints
 """
+
+# Row counts of the six exported reports: one row per distinct group value.
+RUN_REPORTS_SQL = """
+SELECT 'plan_overview' AS report, COUNT(*) AS row_count FROM (SELECT DISTINCT plan_name FROM customers) a
+UNION ALL SELECT 'churn_by_province', COUNT(*) FROM (SELECT DISTINCT province FROM customers) b
+UNION ALL SELECT 'monthly_revenue', COUNT(*) FROM (SELECT DISTINCT strftime(bill_date, '%Y-%m') FROM billing) c
+UNION ALL SELECT 'complaint_analysis', COUNT(*) FROM (SELECT DISTINCT complaint_type FROM complaints) d
+UNION ALL SELECT 'revenue_at_risk', COUNT(*) FROM (SELECT DISTINCT plan_name FROM customers) e
+UNION ALL SELECT 'network_usage', COUNT(*) FROM (SELECT DISTINCT network_type FROM usage_sessions) f
+"""
+
+EXPORT_REPORTS_SQL = RUN_REPORTS_SQL
+REPORT_EXPORT_RUN_SQL = RUN_REPORTS_SQL
+
+DASHBOARD_DATASET_EXPORT_SQL = """
+SELECT 'churn_bands' AS dataset, COUNT(*) AS row_count FROM (SELECT DISTINCT plan_name FROM customers) a
+UNION ALL SELECT 'collection_stack', 2 * COUNT(*) FROM (SELECT DISTINCT strftime(bill_date, '%Y-%m') FROM billing) b
+UNION ALL SELECT 'resolution_bands', COUNT(*) FROM (SELECT DISTINCT complaint_type FROM complaints) c
+UNION ALL SELECT 'lost_revenue_share', COUNT(*) FROM (SELECT DISTINCT plan_name FROM customers) d
+UNION ALL SELECT 'executive_summary', 1
+"""
+
+EXPORT_DATASET_SQL = TABLE_ROW_COUNTS_SQL
+
+RAW_TABLE_INGEST_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written, 0 AS rows_quarantined
+FROM customers
+UNION ALL SELECT 'usage_sessions', COUNT(*), COUNT(DISTINCT usage_id), 0 FROM usage_sessions
+UNION ALL SELECT 'billing', (SELECT COUNT(*) FROM billing),
+          COUNT(*) FILTER (WHERE days_to_pay IS NULL OR (days_to_pay = floor(days_to_pay)
+                                                         AND days_to_pay BETWEEN 0 AND 10000)),
+          COUNT(*) FILTER (WHERE NOT (days_to_pay IS NULL OR (days_to_pay = floor(days_to_pay)
+                                                              AND days_to_pay BETWEEN 0 AND 10000)))
+FROM (SELECT DISTINCT ON (bill_id) * FROM billing) b
+UNION ALL SELECT 'complaints', COUNT(*),
+          COUNT(*) FILTER (WHERE days_to_resolve IS NULL OR (days_to_resolve = floor(days_to_resolve)
+                                                             AND days_to_resolve BETWEEN 0 AND 10000)),
+          COUNT(*) FILTER (WHERE NOT (days_to_resolve IS NULL OR (days_to_resolve = floor(days_to_resolve)
+                                                                  AND days_to_resolve BETWEEN 0 AND 10000)))
+FROM complaints
+"""
+
+QUERY_SCRIPT_RUN_SQL = """
+SELECT 1 AS position, 'customer_base_overview' AS query_name, COUNT(*) AS row_count
+FROM (SELECT DISTINCT plan_name FROM customers) a
+UNION ALL SELECT 2, 'province_churn', COUNT(*) FROM (SELECT DISTINCT province FROM customers) b
+UNION ALL SELECT 3, 'monthly_billing_trend', COUNT(*) FROM (SELECT DISTINCT strftime(bill_date, '%Y-%m') FROM billing) c
+UNION ALL SELECT 4, 'top_value_customers', LEAST(10, COUNT(*))
+          FROM (SELECT DISTINCT b.customer_id FROM billing b JOIN customers c ON b.customer_id = c.customer_id) d
+UNION ALL SELECT 5, 'network_usage_profile', COUNT(*) FROM (SELECT DISTINCT network_type FROM usage_sessions) e
+UNION ALL SELECT 6, 'complaint_resolution', COUNT(*) FROM (SELECT DISTINCT complaint_type FROM complaints) f
+UNION ALL SELECT 7, 'at_risk_customers', LEAST(20, COUNT(*)) FROM (
+          SELECT c.customer_id FROM customers c
+          JOIN (SELECT customer_id, COUNT(DISTINCT complaint_id) AS n FROM complaints GROUP BY 1) m
+            ON c.customer_id = m.customer_id
+          JOIN (SELECT customer_id, COUNT(DISTINCT bill_id) AS u FROM billing WHERE paid = 0 GROUP BY 1) b
+            ON c.customer_id = b.customer_id
+          WHERE m.n >= 2 AND b.u >= 1) g
+UNION ALL SELECT 8, 'churn_revenue_split', COUNT(*) FROM (SELECT DISTINCT plan_name FROM customers) h
+ORDER BY position
+"""

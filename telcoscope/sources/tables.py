@@ -107,9 +107,18 @@ def load_tables(spark: SparkSession, data_dir: str, cache: bool = False) -> Tabl
     return tables
 
 
+def _checked_row_count(df: DataFrame, stored: str) -> Column:
+    """Row count that reads the validated day-count column, so a value that does not fit
+    its declared type fails the count instead of being pruned away unread."""
+    col = schemas.DAY_COUNT_COLUMNS.get(stored)
+    if col is None:
+        return F.count(F.lit(1))
+    return F.count(F.col(col)) + F.count_if(F.col(col).isNull())
+
+
 def load_summary(tables: Tables) -> DataFrame:
     """One row per registered view: ``table_name, row_count, column_count``."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [df.agg(_checked_row_count(df, stored).alias("row_count"))
                .select(F.lit(VIEW_NAMES[stored]).alias("table_name"), "row_count",
                        F.lit(len(df.columns)).cast("int").alias("column_count"))
              for stored, df in tables.by_stored_name().items()]

@@ -96,3 +96,20 @@ def test_ingest_refuses_schema_mismatch(spark, scratch):
     shutil.copy(glob.glob(f"{scratch}/cust/*.parquet")[0], f"{scratch}/d/customers.parquet")
     with pytest.raises(ValueError):
         ingest.check_schema(spark, f"{scratch}/d", "customers")
+
+
+def test_load_tables_fails_on_fractional_day_count(spark, data_root, scratch):
+    import glob
+    import shutil
+    from telcoscope.sources.tables import load_summary, load_tables
+    src = f"{data_root}/sf0.001"
+    local = f"{scratch}/raw"
+    __import__("os").makedirs(local)
+    for n in ("customers", "usage_sessions", "billing", "plans"):
+        shutil.copy(f"{src}/{n}.parquet", f"{local}/{n}.parquet")
+    # An invented complaint with a fractional day count.
+    bad = read_raw(spark, src, "complaints").limit(1).withColumn("days_to_resolve", F.lit(2.5))
+    read_raw(spark, src, "complaints").unionByName(bad).coalesce(1).write.parquet(f"{scratch}/c")
+    shutil.copy(glob.glob(f"{scratch}/c/*.parquet")[0], f"{local}/complaints.parquet")
+    with pytest.raises(Exception):
+        load_summary(load_tables(spark, local)).collect()

@@ -104,3 +104,16 @@ def test_executive_summary_formatted(spark):
         ("5", "R1,197", "40.0%", "3", "R628.25")]
     empty = executive_summary(t.customers.limit(0), t.complaints.limit(0), t.billing.limit(0), formatted=True)
     assert rows(empty) == [("0", None, None, "0", None)]
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from telcoscope.operators.skew import hot_key_join, hot_keys
+    # Invented facts: one key owns half of the rows, one fact has no key.
+    facts = spark.createDataFrame([("HOT", i) for i in range(50)] + [(f"K{i}", i) for i in range(49)]
+                                  + [(None, 0)], "k string, v int")
+    dim = spark.createDataFrame([("HOT", "a")] + [(f"K{i}", "b") for i in range(40)], "k string, d string")
+    assert hot_keys(facts, "k", 0.05) == ["HOT"]
+    for how in ("inner", "left"):
+        got = sorted(map(repr, hot_key_join(facts, dim, "k", how, 0.05).collect()))
+        want = sorted(map(repr, facts.join(dim, "k", how).collect()))
+        assert got == want
