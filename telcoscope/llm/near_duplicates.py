@@ -29,8 +29,8 @@ CHUNKS = 16
 CHUNK_VALUES = 7
 VALUE_BITS = 16
 # Values are compared by one bit each before the sets are: at similarity 0.8 a tenth of the
-# 112 bits differ, and more than 32 differ in fewer than one pair in ten million.
-MOST_BITS_APART = 32
+# 112 bits differ, and more than 28 differ in about one pair in a million.
+MOST_BITS_APART = 28
 
 _U64 = np.uint64
 _random = np.random.default_rng(7)
@@ -182,18 +182,26 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, signed: DataFrame, width
     return found.join(rows, "row_id").select("set_id", "shingles").dropDuplicates(["set_id"])
 
 
-def _pairs_across(members: DataFrame, traits: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a bucket and may match, but lie in different components.
+def _mixed_buckets(members: DataFrame, traits: DataFrame, links: DataFrame) -> DataFrame:
+    """``(key, set_id, label, main, n_shingles, low, high)`` of buckets whose sets lie in several components.
 
-    Each bucket's largest component is compared only with what lies outside it.
+    ``main`` is the component with most sets in the bucket.
     """
-    labelled = (members.select("key", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("label", F.coalesce("label", "set_id")))
+    labels = connected_components(links).withColumnRenamed("node", "set_id")
+    labelled = members.select("key", "set_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = (labelled.groupBy("key", "label").count().groupBy("key")
              .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    rows = stored(labelled.join(mixed.select("key", "main"), "key").join(traits, "set_id"), "mixed_buckets")
-    one = rows.where("label <> main").select("key", *[F.col(c).alias(f"a{i}") for i, c in enumerate([*traits.columns, "label"])])
-    other = rows.select("key", "main", *[F.col(c).alias(f"b{i}") for i, c in enumerate([*traits.columns, "label"])])
+    return stored(labelled.join(mixed.select("key", "main"), "key").join(traits, "set_id"), "mixed_buckets")
+
+
+def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets that share a bucket and may match, but lie in different components.
+
+    Each bucket's main component is compared only with what lies outside it.
+    """
+    columns = ["set_id", "n_shingles", "low", "high", "label"]
+    one = rows.where("label <> main").select("key", *[F.col(c).alias(f"a{i}") for i, c in enumerate(columns)])
+    other = rows.select("key", "main", *[F.col(c).alias(f"b{i}") for i, c in enumerate(columns)])
     return (one.join(other, "key").where("a4 <> b4 and (b4 = main or a0 < b0)").where(_may_match("a", "b", percent))
             .select(F.least("a0", "b0").alias("a"), F.greatest("a0", "b0").alias("b")).distinct())
 
@@ -217,19 +225,23 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     classes = stored(signed.where("set_id is not null").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "distinct_sets")
     entries = _index_entries(classes)
-    hubs = entries.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
+    buckets = entries.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"), F.count("*").alias("size"),
+                                         F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")).where("hub < last")
+    # Sets that are alike share many keys: of buckets with the same members one is enough.
+    hubs = buckets.groupBy("hub", "last", "size", "content").agg(F.min("key").alias("key"))
     members = stored(entries.join(hubs.select("key", "hub"), "key"), "index_buckets")
     traits = stored(_traits(classes.join(members.select("set_id").distinct(), "set_id", "left_semi")), "signature_bits")
 
     to_hub = members.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    near_hub = stored(_close(to_hub, traits, percent), "hub_pairs")
-    sets = _full_sets(documents, near_hub.select(F.explode(F.array("a", "b")).alias("set_id")), signed, width, text_col)
-    links = stored(_similar(near_hub, stored(sets, "hub_sets"), percent), "hub_links")
-    rest = stored(_pairs_across(members, traits, connected_components(links), percent)
-                  .join(near_hub, ["a", "b"], "left_anti"), "pairs_across")
-    sets = _full_sets(documents, rest.select(F.explode(F.array("a", "b")).alias("set_id")), signed, width, text_col)
-    more = _similar(rest, stored(sets, "rest_sets"), percent)
-    nodes = connected_components(links.union(more))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "candidate_pairs")
+        sets = _full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), signed, width, text_col)
+        return stored(_similar(pairs, stored(sets, "full_sets"), percent), "links")
+
+    links = linked(_close(to_hub, traits, percent))
+    links = links.union(linked(_pairs_across(_mixed_buckets(members, traits, links), percent)))
+    nodes = connected_components(links)
 
     grouped = signed.join(nodes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))
