@@ -7,8 +7,9 @@ bytes in each of them.  Equal strings have equal anchors, so
 1. a sketch sets aside blocks whose anchor occurs once: nothing in them can repeat;
 2. blocks with the same bytes as another block repeat as a whole and need no sorting;
 3. the rest is range-partitioned by leading bytes, with splitters that Spark samples, and each
-   bucket sorts its suffixes by successive keys of bytes and compares neighbours.  Groups of
-   suffixes that a bucket or batch border cuts are compared across the border by their digests.
+   bucket sorts its suffixes by successive keys of bytes and compares neighbours.  Very large
+   groups are spread over buckets, and all groups that a border cuts are compared across it by
+   the digests of their suffixes.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from telcoscope.llm.text_arrays import (_BYTE_CODES, anchored_blocks, list_items
 
 _U64 = np.uint64
 _SORT_BYTES = 8 << 20
+_GROUP_BLOCKS = 4096  # blocks of one anchor that a bucket takes before the group is spread
 
 
 def _blocks(chunk, width: int, anchor: int):
@@ -65,14 +67,14 @@ _FOUND = "row_id long, content long, first int, last int, digest long"
 def _sort_bucket(batches, width: int):
     """Compare all suffixes of a bucket, whose blocks come ordered by anchor.
 
-    Yields the places in each block that repeat.  Of anchors at a border of the bucket or of a
-    sorted portion it also yields every different suffix by digest, for the comparison across.
+    Yields the places in each block that repeat.  Of anchors that lie in several buckets or
+    portions it also yields every different suffix by digest, for the comparison across.
     """
     def rows(row_ids, contents, first, last, digests, known):
         return pa.RecordBatch.from_arrays([pa.array(row_ids), pa.array(contents), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
                                            pa.array(digests.view(np.int64), mask=known)], ["row_id", "content", "first", "last", "digest"])
 
-    def compare(table: pa.Table):
+    def compare(table: pa.Table, goes_on: bool, follows: bool):
         anchors, contents, row_ids = (table.column(n).to_numpy() for n in ("anchor", "content", "row_id"))
         texts = table.column("bytes").combine_chunks().cast(pa.large_binary())
         _, offsets, data = texts.buffers()
@@ -91,21 +93,21 @@ def _sort_bucket(batches, width: int):
             new = np.flatnonzero(np.append(True, (np.diff(block[hits]) > 0) | (np.diff(place[hits]) > 1)))
             last = np.append(new[1:], len(hits)) - 1
             yield rows(row_ids[block[hits[new]]], contents[block[hits[new]]], place[hits[new]], place[hits[last]], digests[hits[new]], np.ones(len(new), bool))
-        at_border = np.flatnonzero((anchors[block] == anchors[0]) | (anchors[block] == anchors[-1]))
+        cut = table.column("spread").to_numpy() | follows & (anchors == anchors[0]) | goes_on & (anchors == anchors[-1])
+        at_border = np.flatnonzero(cut[block])
         at_border = at_border[np.unique(digests[at_border], return_index=True)[1]]
         yield rows(row_ids[block[at_border]], contents[block[at_border]], place[at_border], place[at_border], digests[at_border], np.zeros(len(at_border), bool))
 
-    held, size = [], 0
+    held, size, follows = [], 0, False
     for batch in batches:
         for at in range(0, batch.num_rows, 4096):
-            part = batch.slice(at, 4096)
-            held.append(part)
-            size += part.column("bytes").nbytes
             if size >= _SORT_BYTES:
-                yield from compare(pa.Table.from_batches(held))
-                held, size = [], 0
+                yield from compare(pa.Table.from_batches(held), True, follows)
+                held, size, follows = [], 0, True
+            held.append(batch.slice(at, 4096))
+            size += held[-1].column("bytes").nbytes
     if size:
-        yield from compare(pa.Table.from_batches(held))
+        yield from compare(pa.Table.from_batches(held), False, follows)
 
 
 def remove_repeated_strings(documents: DataFrame, width: int = 200, text_col: str = "text") -> DataFrame:
@@ -145,7 +147,9 @@ def remove_repeated_strings(documents: DataFrame, width: int = 200, text_col: st
     different = stored(docs.select("row_id", "doc_text").mapInArrow(list_blocks, "anchor long, content long, row_id long")
                        .groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min("row_id").alias("row_id")), "different_blocks")
     variants = different.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
-    unsorted = stored(different.join(variants, "anchor").select("row_id", "content", "times"), "blocks_to_sort")
+    unsorted = stored(different.join(variants, "anchor").select("anchor", "variants", "row_id", "content", "times"), "blocks_to_sort")
+    large = unsorted.where(F.col("variants") > _GROUP_BLOCKS).select("anchor", "variants").distinct()
+    part = F.pmod(F.col("content"), F.ceil(F.coalesce("variants", F.lit(1)) / _GROUP_BLOCKS))
     wanted = context.broadcast(build_member_sketch(unsorted.select(F.col("row_id").bitwiseXOR(F.col("content")))))
 
     def cut_blocks(batches):
@@ -163,7 +167,8 @@ def remove_repeated_strings(documents: DataFrame, width: int = 200, text_col: st
                                                  ["anchor", "content", "row_id", "bytes"])
 
     found = stored(docs.select("row_id", "doc_text").mapInArrow(cut_blocks, "anchor long, content long, row_id long, bytes binary")
-                   .repartitionByRange("anchor", "content").sortWithinPartitions("anchor", "content")
+                   .join(large, "anchor", "left").withColumn("part", part).withColumn("spread", F.col("variants").isNotNull())
+                   .repartitionByRange("anchor", "part").sortWithinPartitions("anchor", "content").drop("variants", "part")
                    .mapInArrow(lambda batches: _sort_bucket(batches, width), _FOUND), "repeated_places")
     across = found.where("digest is not null")
     both_sides = across.groupBy("digest").agg(F.min("content").alias("one"), F.max("content").alias("other")).where("one <> other").select("digest")

@@ -95,8 +95,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
-def test_repeated_strings_equal_brute_force(docs, rows, monkeypatch):
+@pytest.mark.parametrize("group_blocks", [2, 4096])
+def test_repeated_strings_equal_brute_force(docs, rows, monkeypatch, group_blocks):
     monkeypatch.setattr(suffix_dedup, "_SORT_BYTES", 3000)  # many portions, so that groups are cut
+    monkeypatch.setattr(suffix_dedup, "_GROUP_BLOCKS", group_blocks)
     texts = {i: (t or "").encode() for i, t in rows}
     counts = Counter(t[k: k + 100] for t in texts.values() for k in range(len(t) - 99))
     for r in suffix_dedup.remove_repeated_strings(docs, 100).collect():
