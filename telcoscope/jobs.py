@@ -19,7 +19,7 @@ from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
 from telcoscope.plans import churn_model, generate, ingest, rollup, runs, segmentation
 from telcoscope.plans.summary import executive_summary as _executive_summary
-from telcoscope.session import new_work_dir, shared_root
+from telcoscope.session import folder_exists, new_work_dir, shared_root
 from telcoscope.sources import sinks
 from telcoscope.streaming import live_reports as live
 from telcoscope.sources.tables import load_summary, read_raw, read_tables
@@ -283,7 +283,7 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.query_script_run(_load_tables(spark, data_dir))
+    return runs.query_script_run(spark, _load_tables(spark, data_dir), new_work_dir(spark, "query_script_run"))
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,9 +414,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = _model_dir(spark, data_dir)
     tables = _all_tables(spark, data_dir)
-    try:
-        churn_model.load_model(model_dir)
-    except Exception:
+    if not folder_exists(spark, f"{model_dir}/model"):
         churn_model.train_churn_model(churn_model.churn_features(*tables), model_dir)
     return churn_model.churn_scoring(*tables, model_dir)
 
@@ -427,3 +425,11 @@ def churn_by_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaints_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.complaints_by_plan(_customers(spark, data_dir), _complaints(spark, data_dir))
+
+
+def payment_reminder_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.payment_reminder_targets(_customers(spark, data_dir), _billing(spark, data_dir))
+
+
+def complaint_backlog_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cr.complaint_backlog_ageing(_complaints(spark, data_dir))

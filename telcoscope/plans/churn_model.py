@@ -16,14 +16,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcoscope.functions import domains
 from telcoscope.functions.domains import normalized
+from telcoscope.operators.ranking import with_rank
 from telcoscope.plans.billing_reports import bills
 from telcoscope.plans.customer_profile import usage_per_customer
-from telcoscope.session import shared_root
 
 FEATURES = [
     "monthly_fee", "tenure_months", "age", "plan_idx", "province_idx", "contract_idx",
@@ -167,25 +167,4 @@ def churn_scoring(customers: DataFrame, usage: DataFrame, billing: DataFrame, co
     active = customers.where(F.col("churned") == 0)
     scored = score(model, churn_features(active, usage, billing, complaints))
     ordered = scored.orderBy(F.desc("churn_score"), F.asc("customer_id"))
-    return _consecutive_rank(ordered)
-
-
-def _consecutive_rank(ordered: DataFrame) -> DataFrame:
-    """Attach ``risk_rank`` 1..n following the sort order of ``ordered`` without moving all
-    rows to one partition.
-
-    The sorted rows are pinned with a reliable checkpoint (in the session's shared
-    checkpoint folder), so both passes below see identical partitions.  A row's rank is
-    the number of rows in earlier partitions plus its position in its own partition;
-    the per-partition offsets are one row per partition, so broadcasting them is bounded.
-    """
-    shared_root(ordered.sparkSession)
-    pinned = (ordered.withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint())
-    sizes = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    position = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (pinned.join(F.broadcast(offsets), "_part")
-            .select("customer_id", "churn_score",
-                    (F.col("_offset") + position + F.lit(1)).cast("bigint").alias("risk_rank")))
+    return with_rank(ordered.select("customer_id", "churn_score"), "risk_rank")

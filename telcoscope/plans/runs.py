@@ -80,16 +80,13 @@ def table_row_counts(t: Tables) -> DataFrame:
     return row_counts(t.by_stored_name())
 
 
-def query_script_run(t: Tables) -> DataFrame:
-    """Register the tables, run the eight standalone reports in order and list their sizes."""
+def query_script_run(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
+    """Run the eight standalone reports in order, keep each as one headed CSV below ``out_dir``
+    and list how many rows were written."""
     register(t)
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(i).cast("int").alias("position"), F.lit(name).alias("query_name"), "row_count")
-             for i, (name, df) in enumerate(script_queries(t).items(), start=1)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("position")
+    counts = export_reports(spark, script_queries(t), out_dir)
+    position = F.array_position(F.array(*[F.lit(name) for name in SCRIPT_QUERIES]), F.col("report"))
+    return counts.select(position.cast("int").alias("position"), F.col("report").alias("query_name"), "row_count").orderBy("position")
 
 
 def sql_query(spark: SparkSession, t: Tables, text: str) -> DataFrame:

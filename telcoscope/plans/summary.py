@@ -29,7 +29,7 @@ def executive_summary(customers: DataFrame, complaints: DataFrame, billing: Data
     stacked = (customers.select(F.lit("customers").alias("src"), "churned", "monthly_fee")
                .unionByName(complaints.select(F.lit("complaints").alias("src"), "resolution"),
                             allowMissingColumns=True)
-               .unionByName(bills(billing, "total_amount", "paid")
+               .unionByName(bills(billing.where(F.col("paid") == 0), "total_amount", "paid")
                             .select(F.lit("billing").alias("src"), "total_amount", "paid"),
                             allowMissingColumns=True))
     is_customer = src == "customers"

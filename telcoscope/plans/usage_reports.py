@@ -130,7 +130,7 @@ def top_data_consumers(usage: DataFrame, k: int = 20) -> DataFrame:
     per_customer = _customer_data(usage)
     total = per_customer.agg(F.sum("data")).scalar()
     return (per_customer.where(F.col("customer_id").isNotNull())
-            .orderBy(F.desc_nulls_last("data"), F.asc("customer_id"))
+            .orderBy(F.desc(F.coalesce(F.col("data"), F.lit(0))), F.asc("customer_id"))
             .limit(k)
             .select("customer_id", "sessions",
                     money(F.coalesce(F.col("data"), F.lit(0))).alias("total_data_gb"),
@@ -143,7 +143,7 @@ WITH pc AS (SELECT customer_id, COUNT(*) AS sessions, SUM(data_used_gb) AS data
 SELECT customer_id, sessions, {money_sql('COALESCE(data, 0)')} AS total_data_gb,
        {pct_sql('COALESCE(data, 0)', '(SELECT SUM(data) FROM pc)', 2)} AS share_pct
 FROM pc WHERE customer_id IS NOT NULL
-ORDER BY data DESC NULLS LAST, customer_id ASC LIMIT 20
+ORDER BY COALESCE(data, 0) DESC, customer_id ASC LIMIT 20
 """
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar dates, adaptive execution with skew
@@ -66,9 +66,17 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder below :func:`shared_root` for one run of ``name``."""
+    """The name of a fresh folder below :func:`shared_root` for one run of ``name``; Spark creates it."""
     root = shared_root(spark)
-    path = f"{root}/telcoscope/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/telcoscope/{name}/{uuid.uuid4().hex}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds anything at ``path``; errors other than a missing path are raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

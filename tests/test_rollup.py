@@ -36,3 +36,13 @@ def test_rollup_any_order_with_rerun(spark, data_root, scratch):
     got = {(r[0], r[1]): tuple(r[2:]) for r in result.collect()}
     assert got == _expected(src)
     assert again.count() == result.count()
+
+
+def test_overlapping_and_partial_windows_count_once(spark, data_root, scratch):
+    path = os.path.join(data_root, "sf0.001", "usage_sessions.parquet")
+    usage = spark.read.parquet(path)
+    whole = rollup.monthly_windows(spark, usage)
+    half = pd.Timedelta(days=10, hours=7)
+    shifted = [((pd.Timestamp(a) - half).to_pydatetime(), (pd.Timestamp(b) - half).to_pydatetime()) for a, b in whole[::3]]
+    got = rollup.daily_usage_rollup_upsert(spark, usage, f"{scratch}/rollup", windows=[*shifted, *whole])
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got.collect()} == _expected(path)
