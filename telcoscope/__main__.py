@@ -2,6 +2,7 @@
 
     python -m telcoscope customer_base_overview /data/subscribers
     python -m telcoscope at_risk_customers /data/subscribers --out /reports/at_risk
+    python -m telcoscope sql_query /data/subscribers --sql "SELECT count(*) FROM usage"
     python -m telcoscope --list
 """
 
@@ -11,8 +12,10 @@ import argparse
 import inspect
 
 from telcoscope import jobs
+from telcoscope.plans.runs import sql_query
 from telcoscope.session import build_session
 from telcoscope.sources.sinks import write_csv
+from telcoscope.sources.tables import load_tables
 
 
 def available() -> list[str]:
@@ -25,7 +28,10 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("report", nargs="?", help="report name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding NAME.parquet per table")
-    parser.add_argument("--out", help="write the result as one headed CSV below this folder")
+    parser.add_argument("--out", help="write the result as headed CSV below this folder")
+    parser.add_argument("--single-file", action="store_true", help="write one CSV file; for results of report size")
+    parser.add_argument("--sql", help="text for sql_query over the views customers, usage, billing and complaints")
+    parser.add_argument("--csv", action="store_true", help="with --sql: the data folder holds CSV instead of Parquet")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: spark-submit's")
     parser.add_argument("--rows", type=int, default=50, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
@@ -38,9 +44,12 @@ def main(argv: list[str] | None = None) -> None:
     if not args.data_dir:
         parser.error("data_dir is required")
     spark = build_session(f"telcoscope-{args.report}", master=args.master)
-    result = getattr(jobs, args.report)(spark, args.data_dir)
+    if args.report == "sql_query" and args.sql:
+        result = sql_query(spark, load_tables(spark, args.data_dir, file_format="csv" if args.csv else "parquet"), args.sql)
+    else:
+        result = getattr(jobs, args.report)(spark, args.data_dir)
     if args.out:
-        write_csv(result, args.out, single_file=True)
+        write_csv(result, args.out, single_file=args.single_file)
     else:
         result.show(args.rows, truncate=False)
 

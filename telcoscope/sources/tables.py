@@ -20,6 +20,9 @@ VIEW_NAMES = {"customers": "customers", "usage_sessions": "usage", "billing": "b
               "complaints": "complaints"}
 
 
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -84,21 +87,32 @@ def read_tables(spark: SparkSession, data_dir: str, raw: bool = True) -> Tables:
                   plans=read(spark, data_dir, "plans"))
 
 
+def read_csv_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The four tables from headed CSV files, ``data_dir/NAME`` each, with their typed day counts.
+
+    Only ``complaints`` has text that may span lines; the other files are split between tasks.
+    """
+    read = {name: typed(csv_scan(spark, f"{data_dir.rstrip('/')}/{name}", schemas.RAW[name], CSV_TIMESTAMP_FORMAT,
+                                 multi_line=name == "complaints"), name) for name in VIEW_NAMES}
+    return Tables(customers=read["customers"], usage=read["usage_sessions"], billing=read["billing"], complaints=read["complaints"])
+
+
 def register(tables: Tables) -> None:
     """Register the four tables as temporary views: customers, usage, billing, complaints."""
     for stored, df in tables.by_stored_name().items():
         df.createOrReplaceTempView(VIEW_NAMES[stored])
 
 
-def load_tables(spark: SparkSession, data_dir: str, cache: bool = False) -> Tables:
+def load_tables(spark: SparkSession, data_dir: str, cache: bool = False, file_format: str = "parquet") -> Tables:
     """Load the four tables with their declared types and register them for SQL.
 
     Nothing is dropped: repeated deliveries, orphan facts and dirty text stay, so
     every report sees the data as delivered.  A day count that is not whole fails the
     first action that reads it.  ``cache=True`` keeps the typed tables in memory for
-    sessions that run many reports over them.
+    sessions that run many reports over them.  ``file_format="csv"`` reads what
+    ``export_dataset`` and the generators write.
     """
-    tables = read_tables(spark, data_dir, raw=False)
+    tables = read_csv_tables(spark, data_dir) if file_format == "csv" else read_tables(spark, data_dir, raw=False)
     if cache:
         tables = Tables(*(df.cache() for df in (tables.customers, tables.usage,
                                                   tables.billing, tables.complaints)),
@@ -135,15 +149,15 @@ def csv_read_schema(schema: T.StructType) -> T.StructType:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             timestamp_format: str | None = None) -> DataFrame:
+             timestamp_format: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV file or folder of a subscriber table.
 
     With ``schema`` every integer column is parsed as a double in FAILFAST mode and
     then checked to be whole, so ``12.0`` becomes 12, an empty field becomes NULL, and
     ``12.5`` or ``abc`` fails the read instead of turning into NULL.  Quoted fields may
-    span lines.  Without ``schema`` the column types are inferred from the file.
+    span lines unless ``multi_line`` is off, which lets Spark split large files.  Without ``schema`` the column types are inferred from the file.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
               .option("escape", '"').option("mode", "FAILFAST"))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)

@@ -113,3 +113,17 @@ def test_load_tables_fails_on_fractional_day_count(spark, data_root, scratch):
     shutil.copy(glob.glob(f"{scratch}/c/*.parquet")[0], f"{local}/complaints.parquet")
     with pytest.raises(Exception):
         load_summary(load_tables(spark, local)).collect()
+
+
+def test_exported_tables_load_from_csv_and_answer_sql(spark, data_root, scratch):
+    from telcoscope.plans import customer_reports, runs
+    from telcoscope.sources import sinks, tables
+
+    source = tables.read_tables(spark, f"{data_root}/sf0.001")
+    sinks.export_dataset(spark, source.by_stored_name(), scratch)
+    loaded = tables.load_tables(spark, scratch, file_format="csv")
+    assert customer_reports.customer_base_overview(loaded.customers).collect() == customer_reports.customer_base_overview(source.customers).collect()
+    joined = "SELECT count(*) AS n FROM {} u JOIN customers c ON u.customer_id = c.customer_id WHERE u.recorded_at < '2023-07-01'"
+    from_csv = runs.sql_query(spark, loaded, joined.format("usage")).first().n
+    assert from_csv == runs.sql_query(spark, source, joined.format("usage")).first().n > 0
+    assert loaded.complaints.count() == source.complaints.count()
