@@ -174,8 +174,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 20_
     and at least eight times as frequent there as in the others.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
-    sample = stored(documents.select("doc_id", F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(chosen, "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))  # small enough to broadcast by its bound
+    sample = stored(documents.select("doc_id", F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
                     .select("text", F.col("toxic").cast("long").alias("toxic")), "labelled_texts")
 
     def count_stems(batches):
