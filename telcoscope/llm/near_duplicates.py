@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from telcoscope.llm.components import connected_components
 from telcoscope.llm.repeat_sketch import build_member_sketch, build_repeat_sketch, sketch_bits
 from telcoscope.llm.storage import row_key, stored
-from telcoscope.llm.text_arrays import mix, split_words, text_chunks, window_hashes, windows_inside, word_hashes
+from telcoscope.llm.text_arrays import mix, split_words, text_chunks, window_hashes, word_hashes
 
 CHUNKS = 16
 CHUNK_VALUES = 7

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from telcoscope.llm.repeat_sketch import build_member_sketch, build_repeat_sketch, sketch_bits
 from telcoscope.llm.repetition import covered
 from telcoscope.llm.storage import row_key, stored
-from telcoscope.llm.text_arrays import (_BYTE_CODES, anchored_blocks, list_items, mix, span_hashes, spread, text_chunks, window_hashes)
+from telcoscope.llm.text_arrays import (_BYTE_CODES, anchored_blocks, list_items, span_hashes, spread, text_chunks, window_hashes)
 
 _U64 = np.uint64
 _SORT_BYTES = 8 << 20

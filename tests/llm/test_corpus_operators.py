@@ -1,6 +1,5 @@
 """The corpus operators against brute-force versions on small made-up texts."""
 
-import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -8,7 +7,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from telcoscope.llm import (decontamination, near_duplicates, packing, personal_data, queries, repeated_passages, repetition, sharding,
                             suffix_dedup, toxicity, url_filter)
