@@ -8,7 +8,11 @@ than ``2 * CHUNKS`` values have a chunk with at most one difference, so indexing
 chunk once with every single value left out finds all those pairs.  At a similarity of
 0.8 a pair escapes with a probability of about one in a million.
 
-Sets of candidate pairs are then compared in full, so no link is approximate.
+Each set also has a parity sketch: every shingle flips one of ``PARITY_BITS`` bits.  Two
+sketches never differ in more bits than the sets differ in shingles, so a pair whose sketches
+are too far apart is ruled out for certain.  This settles nearly all pairs of short texts that
+lie just below the threshold.  The sets of the pairs that remain are compared in full, so no
+link is approximate.
 """
 
 from __future__ import annotations
@@ -27,7 +31,8 @@ from telcoscope.llm.text_arrays import mix, split_words, text_chunks, window_has
 
 CHUNKS = 16
 CHUNK_VALUES = 7
-VALUE_BITS = 16
+VALUE_BITS = 8
+PARITY_BITS = 1024
 # Values are compared by one bit each before the sets are: at similarity 0.8 a tenth of the
 # 112 bits differ, and more than 28 differ in about one pair in a million.
 MOST_BITS_APART = 28
@@ -68,7 +73,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
         for first in range(0, len(own), 512):
             part = (own[first: first + 512, None] * _SLOPES + _OFFSETS).min(axis=0)
             least[row] = np.minimum(least[row], part) if first else part
-    return (mix(least) & _U64(2**VALUE_BITS - 1)).astype(np.uint16)
+    return (mix(least) & _U64(2**VALUE_BITS - 1)).astype(np.uint8)
+
+
+def parity_sketch(own: np.ndarray) -> bytes:
+    """Of each bit, whether an odd number of the set's shingles falls on it."""
+    places = (own * _U64(0x9E3779B97F4A7C15)) >> _U64(64 - PARITY_BITS.bit_length() + 1)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8)).tobytes()
 
 
 def index_keys(values: np.ndarray) -> np.ndarray:
@@ -79,7 +90,7 @@ def index_keys(values: np.ndarray) -> np.ndarray:
 
 
 def sign_documents(documents: DataFrame, width: int, text_col: str = "text") -> DataFrame:
-    """``(row_id, doc_id, n_shingles, set_id, signature)`` of each document; NULL ``set_id`` for an empty set."""
+    """``(row_id, doc_id, n_shingles, set_id, signature, parity)`` of each document; NULL ``set_id`` for an empty set."""
     def sign(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column(2), width))
@@ -91,14 +102,15 @@ def sign_documents(documents: DataFrame, width: int, text_col: str = "text") ->
                 batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([next(ids) if len(s) else None for s in sets], pa.int64()),
                 pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()),
-            ], ["row_id", "doc_id", "n_shingles", "set_id", "signature"])
+                pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary()),
+            ], ["row_id", "doc_id", "n_shingles", "set_id", "signature", "parity"])
 
     return (documents.select(row_key("doc_id", text_col).alias("row_id"), F.col("doc_id").cast("long"), F.col(text_col))
-            .mapInArrow(sign, "row_id long, doc_id long, n_shingles long, set_id long, signature binary"))
+            .mapInArrow(sign, "row_id long, doc_id long, n_shingles long, set_id long, signature binary, parity binary"))
 
 
 def _signature_rows(batch: pa.RecordBatch, column: int) -> np.ndarray:
-    return np.frombuffer(b"".join(batch.column(column).to_pylist()), dtype=np.uint16).reshape(-1, _VALUES)
+    return np.frombuffer(b"".join(batch.column(column).to_pylist()), dtype=np.uint8).reshape(-1, _VALUES)
 
 
 def _index_entries(classes: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _close(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs that set sizes or signature bits rule out."""
+    """Drop pairs that set sizes, signature bits or parity sketches rule out."""
     one = traits.select(*[F.col(c).alias(f"a{i}") for i, c in enumerate(traits.columns)])
     other = traits.select(*[F.col(c).alias(f"b{i}") for i, c in enumerate(traits.columns)])
     joined = pairs.join(one, F.col("a") == F.col("a0")).join(other, F.col("b") == F.col("b0"))
@@ -145,24 +157,31 @@ def _close(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_match(one: str, other: str, percent: int):
-    """Condition on columns ``<side>1`` (set size), ``<side>2`` and ``<side>3`` (signature bits)."""
+    """Condition on columns ``<side>1`` (set size), ``<side>2`` and ``<side>3`` (signature bits) and ``<side>4`` (parity sketch)."""
     c = F.col
-    return ((c(f"{one}1") * 100 >= c(f"{other}1") * percent) & (c(f"{other}1") * 100 >= c(f"{one}1") * percent)
-            & (F.bit_count(c(f"{one}2").bitwiseXOR(c(f"{other}2"))) + F.bit_count(c(f"{one}3").bitwiseXOR(c(f"{other}3")))
-               <= MOST_BITS_APART))
+    sizes = (c(f"{one}1") * 100 >= c(f"{other}1") * percent) & (c(f"{other}1") * 100 >= c(f"{one}1") * percent)
+    signature_bits = sum(F.bit_count(c(f"{one}{i}").bitwiseXOR(c(f"{other}{i}"))) for i in (2, 3))
+    # At least so many shingles are in one set only; a similar pair has few of them for its size.
+    apart = sum(F.bit_count(c(f"{one}4")[i].bitwiseXOR(c(f"{other}4")[i])) for i in range(PARITY_BITS // 64))
+    return sizes & (signature_bits <= MOST_BITS_APART) & (apart * (100 + percent) <= (c(f"{one}1") + c(f"{other}1")) * (100 - percent))
 
 
 def _traits(classes: DataFrame) -> DataFrame:
-    """``(set_id, n_shingles, low, high)``: the lowest bit of each signature value, packed in two longs."""
+    """``(set_id, n_shingles, low, high, parity)``: the lowest bit of each signature value in two longs, and the parity sketch."""
     def pack(batches):
         for batch in batches:
             bits = np.zeros((batch.num_rows, 128), dtype=np.uint8)
             bits[:, :_VALUES] = _signature_rows(batch, 2) & 1
             packed = np.packbits(bits, axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed[:, 0].copy()), pa.array(packed[:, 1].copy())],
-                                             ["set_id", "n_shingles", "low", "high"])
+            parity = np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.int64)
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * (PARITY_BITS // 64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(packed[:, 0].copy()), pa.array(packed[:, 1].copy()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(parity))],
+                ["set_id", "n_shingles", "low", "high", "parity"])
 
-    return classes.select("set_id", "n_shingles", "signature").mapInArrow(pack, "set_id long, n_shingles long, low long, high long")
+    return (classes.select("set_id", "n_shingles", "signature", "parity")
+            .mapInArrow(pack, "set_id long, n_shingles long, low long, high long, parity array<long>"))
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, signed: DataFrame, width: int, text_col: str) -> DataFrame:
@@ -183,7 +202,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, signed: DataFrame, width
 
 
 def _mixed_buckets(members: DataFrame, traits: DataFrame, links: DataFrame) -> DataFrame:
-    """``(key, set_id, label, main, n_shingles, low, high)`` of buckets whose sets lie in several components.
+    """``(key, set_id, label, main, n_shingles, low, high, parity)`` of buckets whose sets lie in several components.
 
     ``main`` is the component with most sets in the bucket.
     """
@@ -199,10 +218,10 @@ def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
 
     Each bucket's main component is compared only with what lies outside it.
     """
-    columns = ["set_id", "n_shingles", "low", "high", "label"]
+    columns = ["set_id", "n_shingles", "low", "high", "parity", "label"]
     one = rows.where("label <> main").select("key", *[F.col(c).alias(f"a{i}") for i, c in enumerate(columns)])
     other = rows.select("key", "main", *[F.col(c).alias(f"b{i}") for i, c in enumerate(columns)])
-    return (one.join(other, "key").where("a4 <> b4 and (b4 = main or a0 < b0)").where(_may_match("a", "b", percent))
+    return (one.join(other, "key").where("a5 <> b5 and (b5 = main or a0 < b0)").where(_may_match("a", "b", percent))
             .select(F.least("a0", "b0").alias("a"), F.greatest("a0", "b0").alias("b")).distinct())
 
 
@@ -223,7 +242,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     """
     signed = stored(sign_documents(documents, width, text_col), "signatures")
     classes = stored(signed.where("set_id is not null").groupBy("set_id").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "distinct_sets")
+        F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("parity").alias("parity")), "distinct_sets")
     entries = _index_entries(classes)
     buckets = entries.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"), F.count("*").alias("size"),
                                          F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")).where("hub < last")

@@ -87,6 +87,15 @@ def test_index_finds_every_signature_within_the_pigeonhole_bound():
     assert min(shared) >= 1
 
 
+def test_parity_sketches_never_differ_in_more_bits_than_the_sets_in_members():
+    rng = np.random.default_rng(1)
+    for size, changed in [(1, 0), (50, 3), (150, 40), (5000, 900)]:
+        one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        other = np.unique(np.append(one[changed:], rng.integers(0, 2**64, changed, dtype=np.uint64)))
+        a, b = (np.frombuffer(near_duplicates.parity_sketch(s), np.uint8) for s in (one, other))
+        assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(one, other))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (1, 0)]
     got = {r.node: r.label for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
