@@ -236,16 +236,20 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     ``group_id`` tells groups apart also where ids are NULL or repeat.
 
     Equal sets are one node of the graph, so a large group of copies costs one signature.
-    Within an index bucket sets are first compared with the bucket's smallest one; only
+    Within an index bucket sets are first compared with its most connected one; only
     sets that still lie in different components are then compared with each other, which
     keeps large groups of near copies linear and loses no link that joins components.
     """
     signed = stored(sign_documents(documents, width, text_col), "signatures")
     classes = stored(signed.where("set_id is not null").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("parity").alias("parity")), "distinct_sets")
-    entries = _index_entries(classes)
-    buckets = entries.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"), F.count("*").alias("size"),
-                                         F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")).where("hub < last")
+    entries = stored(_index_entries(classes), "index_entries")
+    # The set that shares most keys is likely the one that the others were edited from, so most of them link to it.
+    shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    reach = entries.join(shared, "key").groupBy("set_id").agg(F.sum("size").alias("reach"))
+    buckets = entries.join(reach, "set_id").groupBy("key").agg(
+        F.max_by("set_id", F.struct("reach", "set_id")).alias("hub"), F.max("set_id").alias("last"), F.count("*").alias("size"),
+        F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")).where("size > 1")
     # Sets that are alike share many keys: of buckets with the same members one is enough.
     hubs = buckets.groupBy("hub", "last", "size", "content").agg(F.min("key").alias("key"))
     members = stored(entries.join(hubs.select("key", "hub"), "key"), "index_buckets")
