@@ -1,8 +1,8 @@
 """Benchmark items that occur in training documents, verbatim, edited or paraphrased.
 
-Each item is represented by its rarest word n-grams in the corpus.  Documents that have one
-of these seeds are aligned with the item by the Smith-Waterman algorithm over words, which
-scores the best local match with replaced, added and dropped words.
+Every word n-gram of an item is a seed, so an edited copy is found by whichever of them the
+edits left intact.  Documents that have a seed are aligned with the item by the Smith-Waterman
+algorithm over words, which scores the best local match with replaced, added and dropped words.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from telcoscope.llm.storage import row_key, stored
 from telcoscope.llm.text_arrays import NOT_ALNUM, split_words, text_chunks, window_hashes, windows_inside, word_hashes
 
 SEED_WORDS = 3
-SEED_SPACING = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -73,29 +72,15 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, first, last
 
 
-def _seeds(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``(gram, item)``: in every stretch of ``SEED_SPACING`` n-grams of an item, the one rarest in the corpus."""
+def _seeds(items: DataFrame) -> DataFrame:
+    """``(gram, item)``: all different n-grams of each item."""
     def item_grams(batches):
         for batch in batches:
             for first, bounds, _, grams, starts in _words_and_grams(batch.column(1)):
                 text = np.searchsorted(bounds, starts, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + first)), pa.array(starts - bounds[text]), pa.array(grams.view(np.int64))],
-                    ["item", "place", "gram"])
-
-    places = stored(items.select("item", "item_text").mapInArrow(item_grams, "item long, place long, gram long"), "item_grams")
-    known = places.sparkSession.sparkContext.broadcast(build_member_sketch(places.select("gram")))
-
-    def corpus_grams(batches):
-        for batch in batches:
-            for _, _, _, grams, _ in _words_and_grams(batch.column(0)):
-                found, times = np.unique(grams[known.value.may_repeat(grams)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["gram", "times"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), batch.column(0).take(pa.array(text + first))], ["gram", "item"])
 
-    counts = documents.select("doc_text").mapInArrow(corpus_grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    stretch = Window.partitionBy("item", F.floor(F.col("place") / SEED_SPACING)).orderBy(F.coalesce("times", F.lit(0)), "place")
-    return (places.join(counts, "gram", "left").withColumn("rank", F.row_number().over(stretch))
-            .where("rank = 1").select("gram", "item").distinct())
+    return items.select("item", "item_text").mapInArrow(item_grams, "gram long, item long").distinct()
 
 
 def _seeded_passages(documents: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
@@ -130,8 +115,8 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score
 
     ``score`` is the alignment score over that of the whole item: 1 for a verbatim copy, and
     a quarter of the changed words' share less for replaced words.  Words are runs of letters
-    and digits.  Items with fewer than three words have no seed and are not searched for; NULL
-    and empty texts hold nothing.  Repeated rows give the same result once for each row.
+    and digits.  A copy is found if three neighbouring words of it are unchanged; items with fewer
+    words are not searched for.  NULL and empty texts hold nothing.  Repeated rows give the same result once for each row.
     The benchmark may be of any size: only fixed-size sketches of it are broadcast.
     """
     docs = documents.select(row_key("doc_id", text_col).alias("row_id"), F.col("doc_id").cast("long"), F.col(text_col).alias("doc_text"))
@@ -147,7 +132,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score
     worded = stored(items.select("item", "item_text").mapInArrow(item_words, "item long, item_words binary")
                     .join(items.select("item", "item_id"), "item"), "item_words")
     longest = (worded.agg(F.max(F.octet_length("item_words"))).first()[0] or 8) // 8
-    seeds = stored(_seeds(docs, items), "rare_seeds")
+    seeds = stored(_seeds(items), "item_seeds")
     passages = stored(_seeded_passages(docs, seeds, longest), "seeded_passages")
     pairs = (passages.select("row_id", "start", F.explode("grams").alias("gram")).join(seeds, "gram")
              .select("row_id", "start", "item").distinct())

@@ -226,6 +226,15 @@ def test_leaks_are_found_edited_and_clean_texts_left_alone(spark):
     assert {r.doc_id: r.start_word for r in found} == {1: 1, 2: 50}
 
 
+def test_leaks_with_every_sixth_word_replaced_are_found(spark):
+    words = [f"word{i}" for i in range(24)]
+    edited = [f"other{i}" if i % 6 == 5 else word for i, word in enumerate(words)]  # made-up edits
+    texts = ["some words before " + " ".join(edited) + " and after", "a text about something else"]
+    found = decontamination.find_benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                 spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.start_word, r.score) for r in found] == [(0, 7, 3, (2 * 20 - 3) / 48)]
+
+
 def test_url_parts_rules_and_classifier(spark):
     urls = ["HTTP://WWW.Example.COM/en/1?x", "https://example.com/en/1", "http://a.example.net/fr/2", "http://ours.org", "https://casino-win.example.org/en/3",
             "https://quiet-library.example.org/en/3", "no scheme", None, "http://notexample.com/en/4"]
