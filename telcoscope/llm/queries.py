@@ -47,7 +47,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def even_byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     return sharding.shard_documents(_read(spark, data_dir, "documents"), shards=24).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        F.col("doc_id").cast("long"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,23 +57,29 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float = 0.0005) -> l
 
 
 def shard_documents(documents: DataFrame, shards: int = 24, text_col: str = "text") -> DataFrame:
-    """``(doc_id, size, text_crc32, shard, slot)``: every document's shard and its gapless place there.
+    """All columns of every document, and ``(size, text_crc32, shard, slot)``: its shard and gapless place there.
 
     ``size`` is the bytes of the text plus 8; a NULL text has none.  Shards differ by about
     the size of a document.  Rows are ordered by a hash of their id and place of reading, so
-    repeated rows, repeated ids and one huge source spread over all shards alike.
+    repeated rows, repeated ids and one huge source spread over all shards alike.  Columns of
+    ``documents`` with the name of an added one are replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = stored(documents.select(F.col("doc_id").cast("long"), (F.octet_length(text) + 8).cast("long").alias("size"),
-                                   F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.monotonically_increasing_id().alias("row")),
-                  "document_sizes").withColumn("key", F.shiftrightunsigned(F.xxhash64("doc_id", "row"), 1))
+    added = ["size", "text_crc32", "shard", "slot"]
+    carried = [c for c in documents.columns if c not in added]
+    text = F.coalesce(F.col("document")[text_col], F.lit(""))
+    size = (F.octet_length(text) + 8).cast("long")
+    # The place of reading is stored with the documents, as a second reading may number them otherwise.
+    rows = stored(documents.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("document"), F.monotonically_increasing_id().alias("row"))
+                  .withColumn("key", F.shiftrightunsigned(F.xxhash64(F.col("document")["doc_id"].cast("long"), "row"), 1))
+                  .withColumn("size", size), "keyed_documents")
     shard = F.lit(0)
-    for splitter in find_splitters(rows, shards):
+    for splitter in find_splitters(rows.select("key", "size"), shards):
         shard = shard + (F.col("key") >= F.lit(splitter)).cast("int") if splitter < 1 << _KEY_BITS else shard
     rows = rows.withColumn("shard", shard).withColumn("cell", F.shiftrightunsigned("key", _KEY_BITS - _CELL_BITS))
     # A row's slot is the rows in earlier cells of its shard plus its rank in its own cell.
     before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy("shard", "cell").count().select("shard", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     rank = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("key", "row"))
-    return (rows.withColumn("rank", rank).join(cells, ["shard", "cell"])
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("rank") - 1).alias("slot")))
+    # There are a few thousand cells for any amount of data, so the documents are exchanged for the rank only.
+    return (rows.withColumn("rank", rank).join(F.broadcast(cells), ["shard", "cell"])
+            .select("document.*", "size", F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), "shard", (F.col("before") + F.col("rank") - 1).alias("slot")))

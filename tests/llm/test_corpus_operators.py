@@ -213,6 +213,14 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert {r.doc_id: r.text_crc32 for r in got.itertuples()} == {i: zlib.crc32((t or "").encode()) for i, t in rows}
 
 
+def test_shards_hold_the_documents_themselves(spark):
+    rows = [(1, "one text", "a"), (1, "another text", "b"), (None, "no id", "c"), (None, None, "d"), (2, "", None), (2, "", None)] * 3
+    got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=3).collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in got) == Counter(rows)
+    assert all(r.text_crc32 == zlib.crc32((r.text or "").encode()) and r["size"] == len(r.text or "") + 8 for r in got)
+    assert len({(r.shard, r.slot) for r in got}) == len(rows)
+
+
 def test_leaks_are_found_edited_and_clean_texts_left_alone(spark):
     rng = np.random.default_rng(2)
     words = [f"word{i}" for i in range(400)]
