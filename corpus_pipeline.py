@@ -47,8 +47,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every document's tokens in the training sequences."""
-    return pack_documents(docs, default_tokenizer(), SEQUENCE_TOKENS)
+    """The training sequences: the token ids of every document with their sequence and place in it."""
+    return pack_documents(docs, default_tokenizer(), SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [

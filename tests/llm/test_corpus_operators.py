@@ -300,3 +300,7 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(6))
+    filled = sorted((r.sequence_id, r.offset, r.ids) for r in packed.collect())
+    tokenizer = packing.WordTokenizer(queries.default_tokenizer())
+    assert sorted(ids for _, _, ids in filled) == sorted([*ids.tolist(), 0] for ids in tokenizer.encode(pa.array(clean)))
+    assert all(b[1] == (a[1] + len(a[2]) if a[0] == b[0] else 0) for a, b in zip(filled, filled[1:]))
