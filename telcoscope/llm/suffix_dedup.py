@@ -5,9 +5,10 @@ travel in blocks: neighbouring ones that share an anchor, the rarest-hashed shor
 bytes in each of them.  Equal strings have equal anchors, so
 
 1. a sketch sets aside blocks whose anchor occurs once: nothing in them can repeat;
-2. blocks with the same bytes as another block repeat as a whole and need no sorting;
-3. the rest is range-partitioned by leading bytes, with splitters that Spark samples, and each
-   bucket sorts its suffixes by successive keys of bytes and compares neighbours.  Very large
+2. blocks with the same bytes as another block, found by a hash of them, repeat as a whole and
+   need no sorting;
+3. the rest is range-partitioned by the hash of the anchor, with splitters that Spark samples, and
+   each bucket sorts its suffixes by eight leading bytes, then by a digest, and compares neighbours.  Very large
    groups are spread over buckets, and all groups that a border cuts are compared across it by
    the digests of their suffixes.
 """
@@ -43,7 +44,7 @@ def _contents(codes, blocks, width: int) -> np.ndarray:
 def repeated_suffixes(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of ``data`` at ``starts`` and tell which have an equal neighbour over ``width`` bytes.
 
-    A multikey sort: the first key is the leading eight bytes; only suffixes that still tie
+    A sort by two keys: the first is the leading eight bytes; only suffixes that still tie
     are ordered further, by a digest of all ``width`` bytes, as nothing but equality matters
     from there.  Returns that answer and the digests, both in the order of ``starts``.
     """
