@@ -83,6 +83,7 @@ _CUES = {
 }
 _HEX = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_/+=-]{20,}")
 _NAME = re.compile(r"[A-Za-z_-]+[=:][\"']?")  # as in key="value"
+# All tests run in linear time, as a word may be of any length.
 _SPAN_TESTS = (
     re.compile(r"[^@\s]+@[^@\s]+\.[^@\s.]+"),                 # an address
     re.compile(r"[^@]*@[^@]*"),                               # an at sign anywhere
@@ -136,11 +137,7 @@ def _candidates(text: str, run: list[tuple[int, int]], end: int):
         named = _NAME.match(text, start, stop)
         if named:
             first = start = named.end()
-        if stop - start > 400:
-            features = [1.0] + [0.0] * (_FEATURES - 1)
-        else:
-            features = span_features(text[start:stop], text[max(0, first - 40): first], words)
-        yield words, start, stop, features
+        yield words, start, stop, span_features(text[start:stop], text[max(0, first - 40): first], words)
 
 
 def model_spans(text: str, weights: np.ndarray) -> list[Span]:

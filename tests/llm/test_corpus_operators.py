@@ -163,6 +163,14 @@ def test_field_segments_held_out_made_up_texts():
     assert wrong <= 0.03 * right
 
 
+def test_long_secrets_are_found_like_short_ones():
+    """The tokens are made up."""
+    weights = personal_data.train_field()
+    for size in (40, 400, 401, 5000):
+        text = 'the token = "' + ("3f9a0c7e1b" * 500)[:size] + '" was here'
+        assert personal_data.model_spans(text, weights) == [("secret", 13, 13 + size)]
+
+
 def test_masking_keeps_other_columns_and_clean_texts(spark):
     docs = spark.createDataFrame([(1, "write to ann@mail.example.com or +1 (555) 010-9999", "s", 1.0), (2, "plain", None, None), (3, None, None, None)], SCHEMA)
     got = personal_data.mask_personal_data(docs).orderBy("doc_id").collect()
