@@ -5,7 +5,9 @@ and international phone numbers.  The semi-Markov conditional random field score
 candidate spans of up to ``MOST_WORDS`` words by features of the span as a unit - how many
 digits it has, its shape, the words before it - and a dynamic program picks the best
 segmentation, boundaries and types together.  It adds card numbers that were mistyped,
-phone numbers without a country code, obfuscated addresses and credentials.
+phone numbers without a country code and credentials.  Every word of a candidate holds a digit
+or an at sign, so addresses spelled out with "at" and "dot" and numbers whose separators stand
+alone between spaces are not found.
 """
 
 from __future__ import annotations
