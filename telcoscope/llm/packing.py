@@ -10,110 +10,16 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from telcoscope.llm.storage import stored
-from telcoscope.llm.text_arrays import TextChunk, Words, split_words, text_chunks, word_hashes
-
-_CACHED_UNITS = 1_500_000
-_SPACE, _LETTER, _DIGIT, _MARK = 0, 1, 2, 3
-_CLASS = np.full(256, _MARK, dtype=np.uint8)
-_CLASS[[32, 9, 10, 11, 12, 13]] = _SPACE
-_CLASS[48:58] = _DIGIT
-_CLASS[65:91] = _CLASS[97:123] = _LETTER
-
-
-class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that ignores white space and case.
-
-    Such a tokenizer treats runs of letters, single digits and runs of other marks on their
-    own, so each of these units is tokenized once and its ids are reused.  ASCII and the
-    accented letters of Latin-1 are cut into units here; a word with any other character, an
-    apostrophe or a special token goes through the whole tokenizer.  The cache starts anew
-    when it is full.
-    """
-
-    def __init__(self, path: str):
-        self.whole = Tokenizer.from_file(path)
-        self.units = Tokenizer.from_file(path)
-        self.units.normalizer = None
-        self.units.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.starts, self.sizes, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32), 0
-
-    def _learn(self, tokenizer: Tokenizer, hashes: list[int], texts: list[str]) -> None:
-        ids = [got.ids for got in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        first, sizes = len(self.known), np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-        while first + len(ids) > len(self.starts):
-            self.starts, self.sizes = np.resize(self.starts, 2 * len(self.starts)), np.resize(self.sizes, 2 * len(self.sizes))
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.starts[first: first + len(ids)] = self.used + np.cumsum(sizes) - sizes
-        self.sizes[first: first + len(ids)] = sizes
-        self.ids[self.used: self.used + len(flat)] = flat
-        self.used += len(flat)
-        self.known.update(zip(hashes, range(first, first + len(ids))))
-
-    def encode(self, texts: pa.Array):
-        """Yield the ids of each text, as ``encode`` of the tokenizer gives them without special tokens."""
-        for chunk in text_chunks(texts):
-            if len(self.known) > _CACHED_UNITS:
-                self._clear()
-            data, units, whole = _cut_units(chunk)
-            keys, first, place = np.unique(word_hashes(TextChunk(0, data, chunk.bounds), units), return_index=True, return_inverse=True)
-            keys = keys.tolist()
-            new = np.array([i for i, k in enumerate(keys) if k not in self.known], dtype=np.int64)
-            raw = data.tobytes()
-            for tokenizer, own in ((self.units, new[~whole[first[new]]]), (self.whole, new[whole[first[new]]])) if len(new) else ():
-                at = first[own]
-                self._learn(tokenizer, [keys[i] for i in own], [raw[a:b].decode() for a, b in zip(units.starts[at], units.ends[at])])
-            entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
-            sizes = self.sizes[entry]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else 0
-            ids = self.ids[np.repeat(self.starts[entry] - ends + sizes, sizes) + np.arange(total)]
-            borders = np.concatenate([[0], ends])[units.bounds]
-            for a, b in zip(borders[:-1], borders[1:]):
-                yield ids[a:b]
-
-
-def _cut_units(chunk: TextChunk) -> tuple[np.ndarray, Words, np.ndarray]:
-    """The units of a chunk in lower case, and which of them are whole words for the full tokenizer."""
-    data, words = chunk.data, split_words(chunk)
-    lead = np.append(data == 0xC3, False)[:-1]
-    accent = np.append(False, lead[:-1]) & (data != 0x97) & (data != 0xB7) if len(data) else lead
-    kind = _CLASS[data]
-    kind[accent] = _LETTER
-    kind[:-1][accent[1:]] = _LETTER
-    odd = (data >= 0x80) & (kind != _LETTER) | (data == ord("'"))
-    odd[:-1] |= (data[:-1] == ord("<")) & (data[1:] == ord("|"))
-    odds = np.concatenate([[0], np.cumsum(odd)])
-    whole_word = odds[words.ends] > odds[words.starts]
-    in_whole = np.zeros(len(data) + 1, dtype=np.int8)
-    in_whole[words.starts[whole_word]] += 1
-    in_whole[words.ends[whole_word]] -= 1
-    in_whole = np.cumsum(in_whole[:-1]) > 0
-    upper = ((data >= 65) & (data <= 90) | accent & (data >= 0x80) & (data <= 0x9E)) & ~in_whole
-    data = data + upper.astype(np.uint8) * np.uint8(32)
-    begins = (kind != _SPACE) & ~in_whole
-    begins[1:] &= (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
-    begins[words.starts] = True
-    starts = np.flatnonzero(begins)
-    word = np.searchsorted(words.starts, starts, side="right") - 1
-    ends = np.minimum(np.append(starts[1:], len(data)), words.ends[word]) if len(starts) else starts
-    return data, Words(starts, ends, np.searchsorted(starts, chunk.bounds)), whole_word[word]
-
+from telcoscope.llm.text_arrays import portions
+from telcoscope.llm.tokens import WordTokenizer
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Place pieces, given how many there are of each length, into sequences.
@@ -195,7 +101,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     def tokenize(batches):
         tokenizer, numbered = WordTokenizer(tokenizer_path), np.zeros(capacity + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

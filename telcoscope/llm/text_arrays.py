@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18  # the arrays over a chunk take up to 90 times its size
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U64 = np.uint64
@@ -38,7 +38,7 @@ def _power_table(name: str, base: int, size: int) -> np.ndarray:
         table = np.full(length, base % 2**64, dtype=np.uint64)
         table[0] = 1
         np.cumprod(table, out=table)
-        if length <= 2 * CHUNK_BYTES:
+        if length <= 1 << 21:
             _powers[name] = table
     return table
 
@@ -102,6 +102,13 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that results leave a task early."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def text_chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[TextChunk]:
     """Cut a column of texts into chunks of about ``chunk_bytes``; a longer text is a chunk of its own.
 

@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from telcoscope.llm import (decontamination, near_duplicates, packing, personal_data, queries, repeated_passages, repetition, sharding,
-                            suffix_dedup, toxicity, url_filter)
+                            suffix_dedup, tokens, toxicity, url_filter)
 from telcoscope.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -195,7 +196,7 @@ def test_sequence_plan_places_every_piece_once():
 
 def test_packing_keeps_every_token(docs, rows):
     path = queries.default_tokenizer()
-    whole = packing.Tokenizer.from_file(path)
+    whole = Tokenizer.from_file(path)
     pieces = packing.pack_documents(docs, path, capacity=128, with_ids=True).toPandas()
     ids = {i: [*whole.encode(t or "", add_special_tokens=False).ids, 0] for i, t in rows}
     for doc_id, own in pieces.sort_values("piece").groupby("doc_id"):
@@ -209,8 +210,22 @@ def test_packing_keeps_every_token(docs, rows):
 def test_tokenizer_treats_odd_characters_like_the_original():
     path = queries.default_tokenizer()
     texts = ["ÀÉ×÷ß Ç", "it’s IT'S a×b", "x<|endoftext|>y", "½ Œ é ΑΣ 12a_b c", "", "!!a1"]
-    whole = packing.Tokenizer.from_file(path)
-    assert [i.tolist() for i in packing.WordTokenizer(path).encode(pa.array(texts))] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    whole = Tokenizer.from_file(path)
+    assert [i.tolist() for i in tokens.WordTokenizer(path).encode(pa.array(texts))] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_tokenizer_cuts_long_texts_without_changing_their_ids():
+    path = queries.default_tokenizer()
+    text = " ".join(f"Word{i % 977} it's  café {i % 31}," for i in range(40_000))
+    ids = next(tokens.WordTokenizer(path).encode(pa.array([text])))
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_tokenizer_keeps_case_and_space_where_they_matter():
+    path = queries.default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")
+    texts = ["Two  Words\n", "two words", None]
+    whole = Tokenizer.from_file(path)
+    assert [i.tolist() for i in tokens.WordTokenizer(path).encode(pa.array(texts))] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_shards_are_even_and_gapless(docs, rows):
@@ -309,6 +324,6 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(6))
     filled = sorted((r.sequence_id, r.offset, r.ids) for r in packed.collect())
-    tokenizer = packing.WordTokenizer(queries.default_tokenizer())
+    tokenizer = tokens.WordTokenizer(queries.default_tokenizer())
     assert sorted(ids for _, _, ids in filled) == sorted([*ids.tolist(), 0] for ids in tokenizer.encode(pa.array(clean)))
     assert all(b[1] == (a[1] + len(a[2]) if a[0] == b[0] else 0) for a, b in zip(filled, filled[1:]))
