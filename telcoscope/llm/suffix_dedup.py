@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from telcoscope.llm.repeat_sketch import build_member_sketch, build_repeat_sketch, sketch_bits
 from telcoscope.llm.repetition import covered
 from telcoscope.llm.storage import row_key, stored
-from telcoscope.llm.text_arrays import (_BYTE_CODES, anchored_blocks, list_items, span_hashes, spread, text_chunks, window_hashes)
+from telcoscope.llm.text_arrays import (_BYTE_CODES, anchored_blocks, list_items, portions, span_hashes, spread, text_chunks,
+                                        window_hashes)
 
 _U64 = np.uint64
-_SORT_BYTES = 8 << 20
+_SORT_BYTES = 1 << 20
 _GROUP_BLOCKS = 4096  # blocks of one anchor that a bucket takes before the group is spread
 
 
@@ -179,7 +180,7 @@ def remove_repeated_strings(documents: DataFrame, width: int = 200, text_col: st
     single = different.where("times = 1").groupBy("row_id").agg(F.collect_list("content").alias("single"))
 
     def remove(batches):
-        for batch in batches:
+        for batch in portions(batches):
             lists = [list_items(batch.column(n)) for n in ("single", "contents", "firsts", "lasts")]
             out = []
             for chunk in text_chunks(batch.column(1)):
