@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcoscope.llm import (decontamination, near_duplicates, packing, personal_data, repeated_passages, repetition, sharding,
+from telcoscope.llm import (balanced_packing, decontamination, near_duplicates, packing, personal_data, repeated_passages, repetition, sharding,
                             suffix_dedup, toxicity, url_filter)
 
 SEQUENCE_TOKENS = 2048
+BALANCED_TOKENS = 4096
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -79,6 +80,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_read(spark, data_dir, "documents"), default_tokenizer(), SEQUENCE_TOKENS)
 
 
+def cost_balanced_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in full sequences of 4096 that cost about the same to train on."""
+    return balanced_packing.pack_balanced(_read(spark, data_dir, "documents"), default_tokenizer(), BALANCED_TOKENS)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the address rules, else by the URL classifier."""
     return url_filter.judge_urls(_read(spark, data_dir, "pages"))
