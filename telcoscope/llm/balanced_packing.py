@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telcoscope.llm.text_arrays import portions
-from telcoscope.llm.tokens import WordTokenizer
+from telcoscope.llm.tokens import task_tokenizer
 
 _BLOCK_SEQUENCES = 1024
 _COLUMNS = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64(),
@@ -106,7 +106,7 @@ def pack_balanced(documents: DataFrame, tokenizer_path: str, capacity: int = 409
     columns = _COLUMNS | ({"ids": pa.list_(pa.int32())} if with_ids else {})
 
     def pack(batches):
-        tokenizer, first = WordTokenizer(tokenizer_path), TaskContext.get().partitionId() << 36
+        tokenizer, first = task_tokenizer(tokenizer_path), TaskContext.get().partitionId() << 36
         end = np.array([end_id], dtype="<u4")
         tokenized = ((doc_id, np.concatenate([ids.astype("<u4"), end])) for batch in portions(batches)
                      for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from telcoscope.llm.storage import stored
 from telcoscope.llm.text_arrays import portions
-from telcoscope.llm.tokens import WordTokenizer
+from telcoscope.llm.tokens import task_tokenizer
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Place pieces, given how many there are of each length, into sequences.
@@ -99,7 +99,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     ``with_ids`` adds the token ids as ``ids``.  The tokenizer file must be on every machine.
     """
     def tokenize(batches):
-        tokenizer, numbered = WordTokenizer(tokenizer_path), np.zeros(capacity + 1, dtype=np.int64)
+        tokenizer, numbered = task_tokenizer(tokenizer_path), np.zeros(capacity + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()
         for batch in portions(batches):
             rows = []

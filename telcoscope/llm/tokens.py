@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -94,6 +96,16 @@ class WordTokenizer:
             yield ids[a:b]
 
 
+@lru_cache(maxsize=1)
+def task_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer for a Spark task: one for all tasks of a worker process, with the units it knows by then.
+
+    Tasks already use all cores, so it starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
+
+
 def _cut_long(chunk: TextChunk) -> Iterator[TextChunk]:
     """One long text in parts of about the usual size, cut at white space; no word is cut."""
     spaces, start = np.flatnonzero(_CLASS[chunk.data] == _SPACE), 0
