@@ -1,8 +1,10 @@
 """Runnable jobs: one function per report, taking a session and a data folder.
 
 Each job reads the stored tables it needs from ``data_dir`` (``NAME.parquet`` per table)
-and returns the report as a lazy DataFrame.  Jobs that write files put them in a fresh
-folder below the session's ``spark.checkpoint.dir`` and return what they wrote.
+and returns the report as a lazy DataFrame.  Jobs that write files take the folder as
+``out_dir`` (``state_dir`` for streams and the rollup) and return what they wrote.  By default it is one
+folder for each job and data folder, below the session's ``spark.checkpoint.dir``: a rerun replaces
+earlier output, and streams and the rollup go on where they stopped.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from telcoscope.plans import complaint_reports as cr
 from telcoscope.plans import customer_profile as cp
 from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
-from telcoscope.plans import churn_model, generate, ingest, rollup, runs, segmentation
+from telcoscope.plans import (churn_drivers, churn_history, churn_model, cleaning, generate, ingest, plan_offers, rollup, runs,
+                              segmentation)
 from telcoscope.plans.summary import executive_summary as _executive_summary
-from telcoscope.session import folder_exists, new_work_dir, shared_root
+from telcoscope.session import folder_exists, job_dir, new_work_dir, shared_root
 from telcoscope.sources import sinks
 from telcoscope.streaming import live_reports as live
 from telcoscope.sources.tables import load_summary, read_raw, read_tables
@@ -282,35 +285,35 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_reports(read_tables(spark, data_dir))
 
 
-def query_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.query_script_run(spark, _load_tables(spark, data_dir), new_work_dir(spark, "query_script_run"))
+def query_script_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return runs.query_script_run(spark, _load_tables(spark, data_dir), out_dir or job_dir(spark, "query_script_run", data_dir))
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.sql_query(spark, _load_tables(spark, data_dir), runs.CONTRACT_CHURN_QUERY)
 
 
-def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.export_dataset(spark, _stored(spark, data_dir), new_work_dir(spark, "export_dataset"))
+def export_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return sinks.export_dataset(spark, _stored(spark, data_dir), out_dir or job_dir(spark, "export_dataset", data_dir))
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return sinks.export_reports(spark, runs.exported_reports(read_tables(spark, data_dir)),
-                                new_work_dir(spark, "export_reports"))
+                                out_dir or job_dir(spark, "export_reports", data_dir))
 
 
-def report_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_export_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return runs.report_export_run(spark, _load_tables(spark, data_dir),
-                                  new_work_dir(spark, "report_export_run"))
+                                  out_dir or job_dir(spark, "report_export_run", data_dir))
 
 
-def dashboard_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_dataset_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return runs.dashboard_dataset_export(spark, read_tables(spark, data_dir),
-                                         new_work_dir(spark, "dashboard_dataset_export"))
+                                         out_dir or job_dir(spark, "dashboard_dataset_export", data_dir))
 
 
-def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.raw_table_ingest(spark, data_dir, new_work_dir(spark, "raw_table_ingest"))
+def raw_table_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.raw_table_ingest(spark, data_dir, out_dir or job_dir(spark, "raw_table_ingest", data_dir))
 
 
 # Synthetic data.  The generated sizes follow the stored tables of ``data_dir`` so the
@@ -345,49 +348,48 @@ def gen_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return generate.gen_complaints(spark, n=sizes["complaints"], n_customers=sizes["customers"])
 
 
-def dataset_generation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_generation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     sizes = _stored_sizes(spark, data_dir)
     return generate.dataset_generation_run(
-        spark, _plans(spark, data_dir), new_work_dir(spark, "dataset_generation_run"),
+        spark, _plans(spark, data_dir), out_dir or job_dir(spark, "dataset_generation_run", data_dir),
         n_customers=sizes["customers"], n_usage=sizes["usage_sessions"], n_billing=sizes["billing"],
         n_complaints=sizes["complaints"])
 
 
 # Streaming: the stored table file is the landing folder's only matching file.
 
-def _stream_dirs(spark, name):
-    work = new_work_dir(spark, name)
+def _stream_dirs(spark, name, data_dir, state_dir):
+    work = state_dir or job_dir(spark, name, data_dir)
     return f"{work}/checkpoint", f"{work}/output"
 
 
-def streaming_monthly_billing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck, out = _stream_dirs(spark, "streaming_monthly_billing_trend")
+def streaming_monthly_billing_trend(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_monthly_billing_trend", data_dir, state_dir)
     return live.streaming_monthly_billing_trend(spark, data_dir, ck, out, file_glob="billing.parquet")
 
 
-def streaming_network_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck, out = _stream_dirs(spark, "streaming_network_usage_profile")
+def streaming_network_usage_profile(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_network_usage_profile", data_dir, state_dir)
     return live.streaming_network_usage_profile(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
 
 
-def streaming_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck, out = _stream_dirs(spark, "streaming_open_complaints")
+def streaming_open_complaints(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_open_complaints", data_dir, state_dir)
     return live.streaming_open_complaints(spark, data_dir, ck, out, file_glob="complaints.parquet")
 
 
-def streaming_daily_network_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck, out = _stream_dirs(spark, "streaming_daily_network_windows")
+def streaming_daily_network_windows(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_daily_network_windows", data_dir, state_dir)
     return live.streaming_daily_network_windows(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
 
 
-def usage_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck, out = _stream_dirs(spark, "usage_stream_ingest")
+def usage_stream_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    ck, out = _stream_dirs(spark, "usage_stream_ingest", data_dir, state_dir)
     return live.usage_stream_ingest(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
 
 
-def daily_usage_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.daily_usage_rollup_upsert(spark, _usage(spark, data_dir),
-                                            new_work_dir(spark, "daily_usage_rollup"))
+def daily_usage_rollup_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return rollup.daily_usage_rollup_upsert(spark, _usage(spark, data_dir), state_dir or job_dir(spark, "daily_usage_rollup", data_dir))
 
 
 def customer_usage_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,3 +435,33 @@ def payment_reminder_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_backlog_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.complaint_backlog_ageing(_complaints(spark, data_dir))
+
+
+# Churn over time, what drives it, and offers against it.
+
+def _churn_dates(spark, data_dir):
+    return read_raw(spark, data_dir, "churn_dates")
+
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_history.churn_survival_curve(_customers(spark, data_dir), _churn_dates(spark, data_dir))
+
+
+def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_history.monthly_churn_trend(_customers(spark, data_dir), _churn_dates(spark, data_dir))
+
+
+def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_drivers.churn_driver_ranking(*_all_tables(spark, data_dir))
+
+
+def best_plan_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_offers.best_plan_offers(_customers(spark, data_dir), _usage(spark, data_dir), _plans(spark, data_dir))
+
+
+def monthly_arrears_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.monthly_arrears_balance(_billing(spark, data_dir))
+
+
+def cleaned_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return cleaning.cleaned_dataset_build(spark, read_tables(spark, data_dir), out_dir or job_dir(spark, "cleaned_dataset", data_dir))

@@ -1,8 +1,7 @@
 """Approximate aggregates with bounded error: distinct counts, quantiles, heavy users.
 
 Sketches are mergeable, so each map task summarises its split and only the small
-sketches cross the shuffle: HyperLogLog++ for distinct counts and the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles.
+sketches cross the shuffle: HyperLogLog++ for distinct counts and KLL for quantiles.
 """
 
 from __future__ import annotations
@@ -12,13 +11,12 @@ from pyspark.sql import functions as F
 
 from telcoscope.functions.rounding import pct_half_up
 from telcoscope.operators.dedup import one_per_key
-from telcoscope.operators.skew import hot_key_join
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps every estimate
 # well inside a 5% error bound.
 DISTINCT_RSD = 0.01
-# Quantile summary accuracy: rank error is at most 1/accuracy of the group size.
-QUANTILE_ACCURACY = 10000
+# Items kept by a quantile sketch; at 2000 ranks are off by about 0.15% of a plan's sessions.
+QUANTILE_SKETCH_SIZE = 2000
 
 
 def _month(col: str):
@@ -42,21 +40,21 @@ def approx_distinct_complainers_by_type(complaints: DataFrame, rsd: float = DIST
             .orderBy("complaint_type"))
 
 
-def approx_usage_quantiles_by_plan(usage: DataFrame, customers: DataFrame,
-                                   accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_usage_quantiles_by_plan(usage: DataFrame, customers: DataFrame, sketch_size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
     """Median, 90th and 99th percentile of data per session for each customer plan.
 
-    Quantiles need every session's value, so sessions cannot be summed per customer
-    before the join; the join splits hot customers off to a broadcast slice instead.
+    The sessions of a customer become one KLL sketch before the join, and the sketches of a plan
+    are merged after it, so no customer's sessions have to come together in one task.
     """
-    data = (one_per_key(usage, "usage_id", "customer_id", "data_used_gb")
-            .where(F.col("data_used_gb").isNotNull() & F.col("customer_id").isNotNull()))
-    q = F.percentile_approx(F.col("data_used_gb").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return (hot_key_join(data, customers.select("customer_id", "plan_name"), "customer_id")
+    per_customer = (one_per_key(usage, "usage_id", "customer_id", "data_used_gb")
+                    .where(F.col("data_used_gb").isNotNull() & F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("sessions"), F.kll_sketch_agg_double(F.col("data_used_gb").cast("double"), sketch_size).alias("sketch")))
+    quantile = lambda rank, name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
+    return (per_customer.join(customers.select("customer_id", "plan_name"), "customer_id")
             .groupBy("plan_name")
-            .agg(F.count(F.lit(1)).alias("sessions"), q.alias("q"))
-            .select("plan_name", "sessions", F.col("q")[0].alias("p50_gb"), F.col("q")[1].alias("p90_gb"),
-                    F.col("q")[2].alias("p99_gb"))
+            .agg(F.sum("sessions").alias("sessions"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+            .select("plan_name", "sessions", quantile(0.5, "p50_gb"), quantile(0.9, "p90_gb"), quantile(0.99, "p99_gb"))
             .orderBy("plan_name"))
 
 

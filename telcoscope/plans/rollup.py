@@ -70,7 +70,8 @@ def merge_window(spark: SparkSession, usage: DataFrame, rollup_dir: str, start:
     # The touched days are at most the calendar days present in one window.
     days = [r[0] for r in everything.where(F.col("arrival_day").between(first, last)).select("date").distinct().collect()]
     if days:
-        refreshed = (everything.where(F.col("date").isin(days))
+        # A record never arrives before its day, so earlier days of arrival hold nothing for these dates.
+        refreshed = (everything.where((F.col("arrival_day") >= F.lit(min(days))) & F.col("date").isin(days))
                      .groupBy("customer_id", "date")
                      .agg(F.sum("sessions").alias("sessions"), F.sum("data").alias("data"),
                           F.sum("call_minutes").alias("call_minutes"), F.sum("sms").alias("sms")))

@@ -3,6 +3,8 @@ end-to-end export of reports and dashboard datasets."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
 from telcoscope.plans.summary import executive_summary
 from telcoscope.sources.sinks import export_reports, row_counts, write_csv
-from telcoscope.sources.tables import Tables, register
+from telcoscope.sources.tables import Tables, load_tables, register
 
 EXPORTED_REPORTS = ["plan_overview", "churn_by_province", "monthly_revenue", "complaint_analysis",
                     "revenue_at_risk", "network_usage"]
@@ -89,6 +91,27 @@ def query_script_run(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     return counts.select(position.cast("int").alias("position"), F.col("report").alias("query_name"), "row_count").orderBy("position")
 
 
+def report_cells(report: DataFrame, name: str) -> DataFrame:
+    """A sorted report of modest size as one row per cell: ``(query_name, row_number, column_name, text_value, number_value)``."""
+    numbered = report.coalesce(1).withColumn("row_number", F.monotonically_increasing_id() + 1)  # one partition, so no gaps
+    cells = [F.struct(F.lit(column).alias("column_name"), (F.col(column) if kind == "string" else F.lit(None)).cast("string").alias("text_value"),
+                      (F.lit(None) if kind == "string" else F.col(column)).cast("double").alias("number_value")) for column, kind in report.dtypes]
+    return numbered.select(F.lit(name).alias("query_name"), "row_number", F.explode(F.array(*cells)).alias("cell")).select("query_name", "row_number", "cell.*")
+
+
+def csv_report_script_run(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Run the eight standalone reports on CSV files and write every cell of their results, in order.
+
+    ``csv_dir`` has a headed CSV file or folder per table, as ``export_dataset`` writes them.  A value
+    that does not fit its declared type fails the run.  Earlier output in ``out_dir`` is replaced.
+    """
+    tables = load_tables(spark, csv_dir, file_format="csv")
+    parts = [report_cells(report, name) for name, report in script_queries(tables).items()]
+    cells = reduce(DataFrame.union, parts)
+    cells.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(cells.schema).parquet(out_dir)
+
+
 def sql_query(spark: SparkSession, t: Tables, text: str) -> DataFrame:
     """Run SQL text against the tables registered as customers, usage, billing and complaints."""
     register(t)

@@ -34,9 +34,12 @@ _COMPLAINT_HEAD = (("complaint_id", S), ("customer_id", S), ("date_raised", DT),
 RAW_COMPLAINTS = _struct(*_COMPLAINT_HEAD, ("days_to_resolve", DBL), ("satisfaction", I), ("notes", S))
 COMPLAINTS = _struct(*_COMPLAINT_HEAD, ("days_to_resolve", I), ("satisfaction", I), ("notes", S))
 
+CHURN_DATES = _struct(("customer_id", S), ("churn_date", DT))
+
 # Stored table name -> schema as delivered.
 RAW = {
     "plans": PLANS,
+    "churn_dates": CHURN_DATES,
     "customers": CUSTOMERS,
     "usage_sessions": USAGE,
     "billing": RAW_BILLING,

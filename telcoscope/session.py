@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/telcoscope/{name}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder below :func:`shared_root` that every run of ``name`` over ``data_dir`` shares.
+
+    A rerun replaces its output there, and a stream or rollup finds where it stopped.
+    """
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/telcoscope/{name}/{digest}"
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether Spark finds anything at ``path``; errors other than a missing path are raised."""
     try:
