@@ -21,36 +21,54 @@ URL_RULES = {
     "net/fr/": "block",
 }
 
-# Made-up addresses that show what is unwanted and what is not.
+# Addresses made up for training: gambling, adult sites, dubious medicine and money, stolen goods,
+# advertising machinery, fraud and link trade on one side, sites of everyday use on the other.
 BLOCKED_URLS = """
-https://www.cheap-pills.test/buy/12            http://cheap-meds.test/en/pills
-https://pills-online.test/order                https://casino-win.test/en/5
-http://blog.casino-bonus.test/spin             https://www.best-casino.test/es/9
-https://free-bets.test/en/77                   http://sports-bets.test/odds
-https://m.free-spins.test/fr/4                 https://spam-farm.test/en/1
-http://www.link-farm.test/links                https://seo-spam.test/de/31
-https://adult-x.test/en/3                      http://adult-cams.test/live
-https://xxx-adult.test/video                   https://m.ads-track.test/en/8
-http://ads-server.test/banner                  https://click-track.test/ads/2
-https://www.win-prize.test/claim               http://free-loans.test/apply
-https://replica-watches.test/shop              http://payday-cash.test/now
-https://torrent-crack.test/free                https://lottery-win.test/en/6
+https://www.royal-poker-room.test/signup       http://jackpot-slots-online.test/play
+https://vegas-roulette.test/bonus-code         https://casino-blackjack-live.test/register
+http://betting-tips-vip.test/football          https://sportsbook-odds.test/live-betting
+https://lucky-bingo-casino.test/welcome-bonus  https://www.gamble-now.test/free-spins
+http://hot-singles-tonight.test/chat           https://porn-tube-videos.test/watch
+https://escort-girls-city.test/gallery         http://nude-webcam-girls.test/live
+https://www.sexdating-adults.test/join         http://xxx-erotic-movies.test/free
+https://viagra-without-prescription.test/order http://online-pharmacy-discount.test/tablets
+https://www.buy-cialis-generic.test/cart       https://weight-loss-miracle-pill.test/offer
+http://steroids-shop.test/checkout             https://fast-payday-loans.test/apply-now
+https://instant-cash-credit.test/no-check      http://double-your-bitcoin.test/invest
+https://www.forex-secret-profit.test/signals   https://make-money-home.test/get-rich
+http://warez-keygen-download.test/crack        https://full-movie-torrents.test/download-free
+https://serial-key-generator.test/cracked      http://pirated-software.test/iso
+https://replica-handbags-outlet.test/luxury    http://fake-rolex-sale.test/discount
+https://banner-adserver.test/popunder          http://pixel-tracker.test/collect
+https://click-redirect-ads.test/campaign       https://www.popup-advertising.test/impression
+http://secure-account-verify.test/login-update https://bank-login-confirm.test/password
+https://you-are-the-winner.test/claim-prize    http://free-gift-card-survey.test/claim
+https://buy-backlinks-cheap.test/packages      http://seo-link-exchange.test/directory
+https://article-spinner-spam.test/bulk         https://buy-followers-likes.test/instagram
 """
 ALLOWED_URLS = """
-https://www.city-library.test/en/books         http://museum.test/es/visit
-https://blog.gardening.test/en/12              https://university.test/de/research
-http://www.weather.test/en/today               https://recipes.test/fr/44
-https://m.newspaper.test/en/853                http://history.test/en/412.html
-https://theatre.test/en/program                https://blog.travel-notes.test/es/533
-http://www.science.test/fr/825                 https://schools.test/en/366
-https://another.test/en/770                    http://thering.test/en/453
-https://blog.nation.test/de/853                https://m.weather-station.test/en/25
-http://open-data.test/en/960                   https://www.health-office.test/es/797
-https://bleating.test/en/671                   http://heron.test/fr/414
-https://eastern-star.test/de/612               https://www.sound-archive.test/en/334
-http://blog.then-and-now.test/en/369           https://hathor.test/de/327
-https://rewrite.test/en/148                    http://erosion.test/es/874
-https://blog.maps.test/en/518                  https://www.rivers.test/en/471
+https://www.morning-herald.test/politics       http://daily-courier.test/sport/football
+https://www.public-library.test/catalogue      https://city-museum.test/exhibitions/modern-art
+https://www.state-university.test/admissions   http://physics-department.test/lectures/optics
+https://town-council.test/waste-collection     https://www.health-ministry.test/vaccination
+http://weather-forecast.test/coast             https://train-timetable.test/stations
+https://www.kitchen-recipes.test/bread         https://home-baking.test/apple-cake
+http://gardening-club.test/roses               https://mountain-hiking.test/trails/lake
+https://www.travel-diary.test/japan            http://birdwatching.test/species/heron
+https://python-tutorial.test/functions         https://docs.database-project.test/install
+http://open-source-forum.test/questions        https://www.code-review.test/articles/testing
+https://astronomy-news.test/comet              https://www.history-archive.test/documents
+http://chess-club.test/openings                https://www.music-school.test/piano
+https://local-theatre.test/tickets             http://film-festival.test/programme
+https://furniture-store.test/tables            https://www.bookshop.test/novels
+http://bicycle-repair.test/brakes              https://www.animal-shelter.test/adopt
+https://childrens-hospital.test/visit          http://dentist-practice.test/contact
+https://www.law-review.test/essays             https://economics-journal.test/inflation
+http://language-course.test/spanish/grammar    https://www.dictionary.test/words
+https://village-school.test/calendar           https://www.fire-brigade.test/safety
+http://photography-blog.test/portraits         https://knitting-patterns.test/scarf
+https://www.philosophy-papers.test/ethics      http://maps-and-atlases.test/rivers
+https://national-park.test/camping             https://www.football-league.test/table
 """
 
 

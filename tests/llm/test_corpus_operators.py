@@ -267,7 +267,7 @@ def test_leaks_with_every_sixth_word_replaced_are_found(spark):
 
 
 def test_url_parts_rules_and_classifier(spark):
-    urls = ["HTTP://WWW.Example.COM/en/1?x", "https://example.com/en/1", "http://a.example.net/fr/2", "http://ours.org", "https://casino-win.example.org/en/3",
+    urls = ["HTTP://WWW.Example.COM/en/1?x", "https://example.com/en/1", "http://a.example.net/fr/2", "http://ours.org", "https://poker-slots.example.org/en/3",
             "https://quiet-library.example.org/en/3", "no scheme", None, "http://notexample.com/en/4"]
     got = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()]
     assert got[0] == ("www.example.com", "/en/1", "www.example.com/en/", "allow") and got[1][2:] == ("example.com/en/", "block")
@@ -276,6 +276,21 @@ def test_url_parts_rules_and_classifier(spark):
     assert got[6] == got[7] == ("", "", None, "allow") and got[8][2:] == ("com/", "allow")
 
 
+# Addresses made up for this test; none of their sites are in the training table.
+UNSEEN_UNWANTED = """https://online-poker-bonus.example/start http://slots-and-roulette.example/spin https://adult-webcams.example/girls
+http://generic-viagra-store.example/buy https://payday-credit.example/apply https://crack-keygen.example/download http://popunder-ads.example/x
+https://live-casino.example/play http://cheap-backlinks.example/order https://verify-your-account.example/login"""
+UNSEEN_WANTED = """https://evening-news.example/politics/budget http://botany-lectures.example/ferns https://www.river-museum.example/tickets
+https://pasta-recipes.example/basil http://school-orchestra.example/concert https://linux-documentation.example/kernel
+https://www.city-hospital.example/visitors http://trail-maps.example/north https://used-books.example/novels http://tax-office.example/forms"""
+
+
+def test_classifier_judges_addresses_it_has_not_seen(spark):
+    urls = [(i, url) for i, url in enumerate(UNSEEN_UNWANTED.split() + UNSEEN_WANTED.split())]
+    blocked = {r.page_id for r in url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string")).collect() if r.verdict == "block"}
+    assert len(blocked & set(range(10))) >= 8 and len(blocked - set(range(10))) <= 1
+
+
 def test_clause_grammar_tells_insults_from_denied_and_reported_ones():
     t = toxicity
     assert t.match_clause([t.TARGET, t.WORD, t.INSULT]) == [(2, t.AIMED)]
