@@ -331,16 +331,13 @@ def gen_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gen_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    sizes, plans = _stored_sizes(spark, data_dir), _plans(spark, data_dir)
-    customers = generate.gen_customers(spark, plans, n=sizes["customers"])
-    return generate.gen_usage(spark, customers, plans, n=sizes["usage_sessions"],
-                              n_customers=sizes["customers"])
+    sizes = _stored_sizes(spark, data_dir)
+    return generate.gen_usage(spark, _plans(spark, data_dir), n=sizes["usage_sessions"], n_customers=sizes["customers"])
 
 
 def gen_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    sizes, plans = _stored_sizes(spark, data_dir), _plans(spark, data_dir)
-    customers = generate.gen_customers(spark, plans, n=sizes["customers"])
-    return generate.gen_billing(spark, customers, n=sizes["billing"], n_customers=sizes["customers"])
+    sizes = _stored_sizes(spark, data_dir)
+    return generate.gen_billing(spark, _plans(spark, data_dir), n=sizes["billing"], n_customers=sizes["customers"])
 
 
 def gen_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,11 +140,11 @@ def train_churn_model(features: DataFrame, model_dir: str) -> tuple[PipelineMode
 def churn_model_training(customers: DataFrame, usage: DataFrame, billing: DataFrame,
                          complaints: DataFrame, model_dir: str) -> DataFrame:
     """Train, save and evaluate the model; score every customer with ``in_holdout``."""
-    features = churn_features(customers, usage, billing, complaints)
+    path = f"{model_dir}/features"
+    churn_features(customers, usage, billing, complaints).write.mode("overwrite").parquet(path)
+    features = customers.sparkSession.read.parquet(path)  # built once for training, evaluation and scoring
     model, _ = train_churn_model(features, model_dir)
-    return (score(model, features)
-            .join(features.select("customer_id", in_holdout().alias("in_holdout")), "customer_id")
-            .select("customer_id", "in_holdout", "churn_score"))
+    return score(model, features).select("customer_id", in_holdout().alias("in_holdout"), "churn_score")
 
 
 def load_model(model_dir: str) -> PipelineModel:
