@@ -19,8 +19,8 @@ from telcoscope.plans import complaint_reports as cr
 from telcoscope.plans import customer_profile as cp
 from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
-from telcoscope.plans import (churn_drivers, churn_history, churn_model, cleaning, generate, ingest, plan_offers, rollup, runs,
-                              segmentation)
+from telcoscope.plans import (churn_drivers, churn_history, churn_model, cleaning, complaint_follow_up, generate, ingest, plan_offers,
+                              revenue_assurance, rollup, runs, segmentation)
 from telcoscope.plans.summary import executive_summary as _executive_summary
 from telcoscope.session import folder_exists, job_dir, new_work_dir, shared_root
 from telcoscope.sources import sinks
@@ -462,3 +462,19 @@ def monthly_arrears_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return cleaning.cleaned_dataset_build(spark, read_tables(spark, data_dir), out_dir or job_dir(spark, "cleaned_dataset", data_dir))
+
+
+# Complaints and bills checked against the rest of a customer's record.
+
+def billing_complaint_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaint_follow_up.billing_complaint_evidence(_complaints(spark, data_dir), _billing(spark, data_dir), _customers(spark, data_dir))
+
+
+def complaint_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaint_follow_up.complaint_aftermath(_complaints(spark, data_dir), _customers(spark, data_dir), _churn_dates(spark, data_dir),
+                                                   _billing(spark, data_dir))
+
+
+def revenue_assurance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return revenue_assurance.revenue_assurance_run(spark, _customers(spark, data_dir), _churn_dates(spark, data_dir), _usage(spark, data_dir),
+                                                   _billing(spark, data_dir), out_dir or job_dir(spark, "revenue_assurance_run", data_dir))
