@@ -21,8 +21,9 @@ from telcoscope.llm.storage import row_key, stored
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not repeat themselves too much and have twenty words or more."""
-    judged = measure_repetition(docs.withColumn("__doc", F.struct(*[F.col(f"`{c}`") for c in docs.columns])), keep=["__doc"])
-    return judged.where("kept").select("__doc.*")
+    names = [f"__column{i}" for i in range(len(docs.columns))]  # a column may have the name of a measure
+    judged = measure_repetition(docs.toDF(*names), text_col=names[docs.columns.index("text")], keep=names)
+    return judged.where("kept").select(names).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

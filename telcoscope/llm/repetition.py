@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telcoscope.llm.text_arrays import (TextChunk, Words, mix, span_hashes, split_words, text_chunks, window_hashes,
+from telcoscope.llm.text_arrays import (TextChunk, Words, mix, portions, span_hashes, split_words, text_chunks, window_hashes,
                                         windows_inside, word_hashes, _BYTE_CODES)
 
 WINDOW = 8
@@ -113,20 +113,22 @@ def measure_repetition(documents: DataFrame, rules: RepetitionRules = Repetition
     """Judge every text and append the measures to the columns ``keep`` (all columns by default).
 
     Added: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` (words in
-    eight-word windows that occur twice or more), ``line_share`` and ``ngram_share`` (the largest
-    excess over its limit decides, so it holds the ratio of share to limit), ``base_failed``
-    and ``kept``.  A NULL or empty text has no words and fails.  Columns of ``documents``
+    eight-word windows that occur twice or more), ``line_share``, ``ngram_excess`` (the share of
+    characters in repeated n-grams over its limit, for the length where that is largest),
+    ``base_failed`` and ``kept``.  A NULL or empty text has no words and fails.  Columns of ``documents``
     with the name of a measure are replaced.  Nothing is shuffled.
     """
     lengths = sorted(rules.ngram_share)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     added = [*names, "line_share", "ngram_excess", "base_failed", "kept"]
     carried = [c for c in (keep if keep is not None else documents.columns) if c not in added]
-    source = documents.select(F.col(text_col).alias("__text"), *[F.col(c) for c in carried])
+    once = text_col in carried
+    source = documents.select(*[F.col(c) for c in carried], *[] if once else [F.col(text_col).alias("__text")])
+    text_at = carried.index(text_col) if once else len(carried)
 
     def measure(batches):
-        for batch in batches:
-            parts = [measure_chunk(chunk, lengths) for chunk in text_chunks(batch.column(0))]
+        for batch in portions(batches):
+            parts = [measure_chunk(chunk, lengths) for chunk in text_chunks(batch.column(text_at))]
             if not parts:
                 continue
             got = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
@@ -136,10 +138,10 @@ def measure_repetition(documents: DataFrame, rules: RepetitionRules = Repetition
             failed = (got["n_words"] < rules.least_words) | (100 * got["n_repeat_words"] > rules.most_repeat_percent * got["n_words"])
             kept = ~failed & (lines <= rules.line_share) & (excess <= 1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], *[pa.array(got[n], pa.int64()) for n in names], pa.array(lines), pa.array(excess),
+                [*batch.columns[:len(carried)], *[pa.array(got[n], pa.int64()) for n in names], pa.array(lines), pa.array(excess),
                  pa.array(failed), pa.array(kept)], [*carried, *added])
 
-    schema = T.StructType([*source.schema.fields[1:], *[T.StructField(n, T.LongType()) for n in names],
+    schema = T.StructType([*source.schema.fields[:len(carried)], *[T.StructField(n, T.LongType()) for n in names],
                            T.StructField("line_share", T.DoubleType()), T.StructField("ngram_excess", T.DoubleType()),
                            T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType())])
     return source.mapInArrow(measure, schema)
