@@ -1,7 +1,8 @@
 """Runnable jobs: one function per report, taking a session and a data folder.
 
 Each job reads the stored tables it needs from ``data_dir`` (``NAME.parquet`` per table)
-and returns the report as a lazy DataFrame.  Jobs that write files take the folder as
+and returns the report as a lazy DataFrame.  A folder may also be ``csv:FOLDER``.  Where a job takes
+``parameters``, they are those of the report function it calls.  Jobs that write files take the folder as
 ``out_dir`` (``state_dir`` for streams and the rollup) and return what they wrote.  By default it is one
 folder for each job and data folder, below the session's ``spark.checkpoint.dir``: a rerun replaces
 earlier output, and streams and the rollup go on where they stopped.
@@ -20,7 +21,7 @@ from telcoscope.plans import customer_profile as cp
 from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
 from telcoscope.plans import (churn_drivers, churn_history, churn_model, cleaning, complaint_follow_up, generate, ingest, plan_offers,
-                              revenue_assurance, rollup, runs, segmentation)
+                              province_review, revenue_assurance, rollup, runs, segmentation)
 from telcoscope.plans.summary import executive_summary as _executive_summary
 from telcoscope.session import folder_exists, job_dir, new_work_dir, shared_root
 from telcoscope.sources import sinks
@@ -107,8 +108,8 @@ def top_churn_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return cu.top_churn_province(_customers(spark, data_dir))
 
 
-def churn_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cu.churn_bands(_customers(spark, data_dir))
+def churn_bands(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return cu.churn_bands(_customers(spark, data_dir), **parameters)
 
 
 def lost_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +146,8 @@ def churned_customer_outstanding(spark: SparkSession, data_dir: str) -> DataFram
     return br.churned_customer_outstanding(_customers(spark, data_dir), _billing(spark, data_dir))
 
 
-def top_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return br.top_value_customers(_customers(spark, data_dir), _billing(spark, data_dir))
+def top_value_customers(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return br.top_value_customers(_customers(spark, data_dir), _billing(spark, data_dir), **parameters)
 
 
 # Usage reports.
@@ -163,12 +164,12 @@ def monthly_network_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ur.monthly_network_usage(_usage(spark, data_dir))
 
 
-def late_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ur.late_usage_records(_usage(spark, data_dir))
+def late_usage_records(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return ur.late_usage_records(_usage(spark, data_dir), **parameters)
 
 
-def top_data_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ur.top_data_consumers(_usage(spark, data_dir))
+def top_data_consumers(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return ur.top_data_consumers(_usage(spark, data_dir), **parameters)
 
 
 def roaming_usage_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +195,8 @@ def kpi_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.kpi_open_complaints(_complaints(spark, data_dir))
 
 
-def resolution_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cr.resolution_bands(_complaints(spark, data_dir))
+def resolution_bands(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return cr.resolution_bands(_complaints(spark, data_dir), **parameters)
 
 
 def slowest_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,14 +209,14 @@ def monthly_complaint_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Customer-level views.
 
-def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_customers(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     return cp.at_risk_customers(_customers(spark, data_dir), _complaints(spark, data_dir),
-                                _billing(spark, data_dir))
+                                _billing(spark, data_dir), **parameters)
 
 
-def at_risk_customers_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_customers_corrected(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     return cp.at_risk_customers_corrected(_customers(spark, data_dir), _complaints(spark, data_dir),
-                                          _billing(spark, data_dir))
+                                          _billing(spark, data_dir), **parameters)
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,9 +224,9 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
                            _billing(spark, data_dir), _complaints(spark, data_dir))
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     return _executive_summary(_customers(spark, data_dir), _complaints(spark, data_dir),
-                              _billing(spark, data_dir))
+                              _billing(spark, data_dir), **parameters)
 
 
 # Data quality.
@@ -267,8 +268,8 @@ def approx_usage_quantiles_by_plan(spark: SparkSession, data_dir: str) -> DataFr
     return approx.approx_usage_quantiles_by_plan(_usage(spark, data_dir), _customers(spark, data_dir))
 
 
-def approx_heavy_data_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_heavy_data_users(_usage(spark, data_dir))
+def approx_heavy_data_users(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return approx.approx_heavy_data_users(_usage(spark, data_dir), **parameters)
 
 
 # Loading, writing and whole runs.
@@ -325,24 +326,24 @@ def _stored_sizes(spark, data_dir):
     return {r["table_name"]: r["row_count"] for r in counts}
 
 
-def gen_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def gen_customers(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     n = _stored_sizes(spark, data_dir)["customers"]
-    return generate.gen_customers(spark, _plans(spark, data_dir), n=n)
+    return generate.gen_customers(spark, _plans(spark, data_dir), n=n, seed=seed)
 
 
-def gen_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def gen_usage(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     sizes = _stored_sizes(spark, data_dir)
-    return generate.gen_usage(spark, _plans(spark, data_dir), n=sizes["usage_sessions"], n_customers=sizes["customers"])
+    return generate.gen_usage(spark, _plans(spark, data_dir), n=sizes["usage_sessions"], n_customers=sizes["customers"], seed=seed)
 
 
-def gen_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+def gen_billing(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     sizes = _stored_sizes(spark, data_dir)
-    return generate.gen_billing(spark, _plans(spark, data_dir), n=sizes["billing"], n_customers=sizes["customers"])
+    return generate.gen_billing(spark, _plans(spark, data_dir), n=sizes["billing"], n_customers=sizes["customers"], seed=seed)
 
 
-def gen_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def gen_complaints(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     sizes = _stored_sizes(spark, data_dir)
-    return generate.gen_complaints(spark, n=sizes["complaints"], n_customers=sizes["customers"])
+    return generate.gen_complaints(spark, n=sizes["complaints"], n_customers=sizes["customers"], seed=seed)
 
 
 def dataset_generation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -389,8 +390,8 @@ def daily_usage_rollup_upsert(spark: SparkSession, data_dir: str, state_dir: str
     return rollup.daily_usage_rollup_upsert(spark, _usage(spark, data_dir), state_dir or job_dir(spark, "daily_usage_rollup", data_dir))
 
 
-def customer_usage_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segmentation.customer_usage_segmentation(_customers(spark, data_dir), _usage(spark, data_dir))
+def customer_usage_segmentation(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return segmentation.customer_usage_segmentation(_customers(spark, data_dir), _usage(spark, data_dir), **parameters)
 
 
 # Churn model.  The model of a data set lives below the shared folder under a name
@@ -430,8 +431,8 @@ def payment_reminder_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.payment_reminder_targets(_customers(spark, data_dir), _billing(spark, data_dir))
 
 
-def complaint_backlog_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cr.complaint_backlog_ageing(_complaints(spark, data_dir))
+def complaint_backlog_ageing(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return cr.complaint_backlog_ageing(_complaints(spark, data_dir), **parameters)
 
 
 # Churn over time, what drives it, and offers against it.
@@ -440,8 +441,8 @@ def _churn_dates(spark, data_dir):
     return read_raw(spark, data_dir, "churn_dates")
 
 
-def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_history.churn_survival_curve(_customers(spark, data_dir), _churn_dates(spark, data_dir))
+def churn_survival_curve(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return churn_history.churn_survival_curve(_customers(spark, data_dir), _churn_dates(spark, data_dir), **parameters)
 
 
 def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,11 +471,15 @@ def billing_complaint_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaint_follow_up.billing_complaint_evidence(_complaints(spark, data_dir), _billing(spark, data_dir), _customers(spark, data_dir))
 
 
-def complaint_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_aftermath(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     return complaint_follow_up.complaint_aftermath(_complaints(spark, data_dir), _customers(spark, data_dir), _churn_dates(spark, data_dir),
-                                                   _billing(spark, data_dir))
+                                                   _billing(spark, data_dir), **parameters)
 
 
 def revenue_assurance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return revenue_assurance.revenue_assurance_run(spark, _customers(spark, data_dir), _churn_dates(spark, data_dir), _usage(spark, data_dir),
                                                    _billing(spark, data_dir), out_dir or job_dir(spark, "revenue_assurance_run", data_dir))
+
+
+def province_service_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return province_review.province_service_review(_customers(spark, data_dir), _complaints(spark, data_dir), _usage(spark, data_dir))

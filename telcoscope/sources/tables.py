@@ -23,6 +23,9 @@ VIEW_NAMES = {"customers": "customers", "usage_sessions": "usage", "billing": "b
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+CSV_PREFIX = "csv:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -31,8 +34,13 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table with its declared as-delivered schema.
 
     The schema is enforced, so a file whose column types differ fails the read
-    instead of silently re-interpreting values.
+    instead of silently re-interpreting values.  A folder written as ``csv:FOLDER`` holds headed
+    CSV, a file or folder per table, as ``export_dataset`` writes it.
     """
+    if data_dir.startswith(CSV_PREFIX):
+        # Only complaints have text that may span lines; the other files are split between tasks.
+        path = f"{data_dir.removeprefix(CSV_PREFIX).rstrip('/')}/{name}"
+        return csv_scan(spark, path, schemas.RAW[name], CSV_TIMESTAMP_FORMAT, multi_line=name == "complaints")
     return spark.read.schema(schemas.RAW[name]).parquet(table_path(data_dir, name))
 
 
@@ -84,17 +92,12 @@ def read_tables(spark: SparkSession, data_dir: str, raw: bool = True) -> Tables:
                   usage=read(spark, data_dir, "usage_sessions"),
                   billing=read(spark, data_dir, "billing"),
                   complaints=read(spark, data_dir, "complaints"),
-                  plans=read(spark, data_dir, "plans"))
+                  plans=None if data_dir.startswith(CSV_PREFIX) else read(spark, data_dir, "plans"))
 
 
 def read_csv_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The four tables from headed CSV files, ``data_dir/NAME`` each, with their typed day counts.
-
-    Only ``complaints`` has text that may span lines; the other files are split between tasks.
-    """
-    read = {name: typed(csv_scan(spark, f"{data_dir.rstrip('/')}/{name}", schemas.RAW[name], CSV_TIMESTAMP_FORMAT,
-                                 multi_line=name == "complaints"), name) for name in VIEW_NAMES}
-    return Tables(customers=read["customers"], usage=read["usage_sessions"], billing=read["billing"], complaints=read["complaints"])
+    """The four tables from headed CSV files, ``data_dir/NAME`` each, with their typed day counts."""
+    return Tables(*(read_typed(spark, CSV_PREFIX + data_dir, name) for name in VIEW_NAMES))
 
 
 def register(tables: Tables) -> None:
