@@ -20,8 +20,8 @@ from telcoscope.plans import complaint_reports as cr
 from telcoscope.plans import customer_profile as cp
 from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
-from telcoscope.plans import (churn_drivers, churn_history, churn_model, cleaning, complaint_follow_up, generate, ingest, plan_offers,
-                              province_review, revenue_assurance, rollup, runs, segmentation)
+from telcoscope.plans import (churn_drivers, churn_history, churn_model, churn_snapshots, cleaning, complaint_follow_up, generate, ingest,
+                              plan_offers, province_review, revenue_assurance, rollup, runs, segmentation)
 from telcoscope.plans.summary import executive_summary as _executive_summary
 from telcoscope.session import folder_exists, job_dir, new_work_dir, shared_root
 from telcoscope.sources import sinks
@@ -483,3 +483,9 @@ def revenue_assurance_run(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def province_service_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_review.province_service_review(_customers(spark, data_dir), _complaints(spark, data_dir), _usage(spark, data_dir))
+
+
+def churn_feature_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon_days: int = 90) -> DataFrame:
+    found = churn_snapshots.churn_feature_snapshots(_customers(spark, data_dir), _churn_dates(spark, data_dir), _usage(spark, data_dir),
+                                                    _billing(spark, data_dir), _complaints(spark, data_dir), horizon_days)
+    return churn_snapshots.write_churn_snapshots(spark, found, out_dir or job_dir(spark, "churn_feature_snapshots", data_dir))

@@ -13,6 +13,7 @@ from telcoscope import jobs, schemas
 from telcoscope.plans.billing_reports import monthly_arrears_balance
 from telcoscope.plans.churn_drivers import churn_driver_ranking, churn_factors
 from telcoscope.plans.churn_history import churn_survival_curve, monthly_churn_trend
+from telcoscope.plans.churn_snapshots import churn_feature_snapshots
 from telcoscope.plans.plan_offers import best_plan_offers
 from tests.fixture_tables import edge_tables, rows
 
@@ -104,3 +105,21 @@ def test_information_about_churn_equals_a_direct_calculation(spark, data_root):
             want[factor] = (len(values), pytest.approx(bits, abs=1e-9))
         assert len(got) == 8 and {name: (n, bits) for name, n, bits in got} == want
         assert [bits for *_, bits in got] == sorted((bits for *_, bits in got), reverse=True)
+
+
+def test_snapshots_know_only_what_was_known_by_then(spark):
+    customers = customers_of(spark, [("a", "P", day("2023-01-10"), 1), ("b", "P", day("2023-02-15"), 0), ("c", "P", day("2022-01-01"), 1)])
+    dates = spark.createDataFrame([("a", day("2023-03-15")), ("c", None), ("x", day("2023-05-30"))], schemas.CHURN_DATES)
+    use = lambda i, who, date, arrived: (f"U{i}", who, day(date), Decimal("1.25"), 1, 1, 0, "4G", dt.datetime.fromisoformat(arrived))
+    usage = [use(1, "a", "2023-01-31", "2023-01-31 23:59:59"), use(1, "a", "2023-01-31", "2023-01-31 23:59:59"), use(2, "a", "2023-01-31", "2023-02-01 00:00:00"),
+             use(3, None, "2023-02-03", "2023-02-03 01:00:00"), use(4, "b", "2023-03-31", "2023-03-31 05:00:00")]
+    billing = [("B1", "a", day("2023-01-20"), 0, Decimal(0), Decimal(1), 1, 11.0), ("B2", "a", day("2023-01-20"), 0, Decimal(0), Decimal(1), 1, 12.0),
+               ("B3", "a", day("2023-02-28"), 0, Decimal(0), Decimal(1), 0, None)]
+    complaints = [("C1", "a", day("2023-01-31"), "SIM Problem", "Pending", None, None, None), ("C2", "a", day("2023-02-01"), "SIM Problem", "Pending", None, None, None)]
+    snapshots = lambda n_bills, n_complaints: sorted(rows(churn_feature_snapshots(
+        customers, dates, spark.createDataFrame(usage, schemas.USAGE), spark.createDataFrame(billing[:n_bills], schemas.RAW_BILLING),
+        spark.createDataFrame(complaints[:n_complaints], schemas.RAW_COMPLAINTS))))
+    january = ("a", day("2023-01-31"), 21, 1, 1.25, 1, 1, 1)
+    assert snapshots(3, 2) == [january, ("a", day("2023-02-28"), 49, 0, 0.0, 2, 1, 1), ("b", day("2023-02-28"), 13, 0, 0.0, 0, 0, 0),
+                               ("b", day("2023-03-31"), 44, 1, 1.25, 0, 0, None)]
+    assert snapshots(2, 1)[0] == january
