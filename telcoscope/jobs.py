@@ -21,10 +21,11 @@ from telcoscope.plans import customer_profile as cp
 from telcoscope.plans import customer_reports as cu
 from telcoscope.plans import usage_reports as ur
 from telcoscope.plans import (churn_drivers, churn_history, churn_model, churn_snapshots, cleaning, complaint_follow_up, generate, ingest,
-                              plan_offers, province_review, revenue_assurance, rollup, runs, segmentation)
+                              plan_offers, province_review, revenue_assurance, rollup, runs, segmentation, unpaid_bills)
 from telcoscope.plans.summary import executive_summary as _executive_summary
 from telcoscope.session import folder_exists, job_dir, new_work_dir, shared_root
 from telcoscope.sources import sinks
+from telcoscope.streaming import allowance_alerts as alerts
 from telcoscope.streaming import live_reports as live
 from telcoscope.sources.tables import load_summary, read_raw, read_tables
 from telcoscope.sources.tables import load_tables as _load_tables
@@ -381,6 +382,12 @@ def streaming_daily_network_windows(spark: SparkSession, data_dir: str, state_di
     return live.streaming_daily_network_windows(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
 
 
+def streaming_allowance_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None, **parameters) -> DataFrame:
+    ck, out = _stream_dirs(spark, "streaming_allowance_alerts", data_dir, state_dir)
+    return alerts.streaming_allowance_alerts(spark, data_dir, _customers(spark, data_dir), _plans(spark, data_dir), ck, out,
+                                             file_glob="usage_sessions.parquet", **parameters)
+
+
 def usage_stream_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     ck, out = _stream_dirs(spark, "usage_stream_ingest", data_dir, state_dir)
     return live.usage_stream_ingest(spark, data_dir, ck, out, file_glob="usage_sessions.parquet")
@@ -489,3 +496,9 @@ def churn_feature_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
     found = churn_snapshots.churn_feature_snapshots(_customers(spark, data_dir), _churn_dates(spark, data_dir), _usage(spark, data_dir),
                                                     _billing(spark, data_dir), _complaints(spark, data_dir), horizon_days)
     return churn_snapshots.write_churn_snapshots(spark, found, out_dir or job_dir(spark, "churn_feature_snapshots", data_dir))
+
+
+def unpaid_bill_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None, **parameters) -> DataFrame:
+    return unpaid_bills.unpaid_bill_prediction(_customers(spark, data_dir), _churn_dates(spark, data_dir), _billing(spark, data_dir),
+                                               _complaints(spark, data_dir), _usage(spark, data_dir),
+                                               out_dir or job_dir(spark, "unpaid_bill_prediction", data_dir), **parameters)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcoscope.functions import domains
-from telcoscope.functions.domains import normalized
+from telcoscope.functions.domains import category_index, normalized
 from telcoscope.operators.ranking import with_rank
 from telcoscope.plans.billing_reports import bills
 from telcoscope.plans.customer_profile import usage_per_customer
@@ -36,14 +36,6 @@ FEATURES = [
 MODEL_SEED = 42
 
 
-def _category_index(col: str, values: list[str]):
-    """1-based position of the canonical value (matched after normalising), 0 if none."""
-    expr = F.lit(0)
-    for i, v in enumerate(values, start=1):
-        expr = F.when(normalized(col) == v.lower(), F.lit(i)).otherwise(expr)
-    return expr.cast("double")
-
-
 def churn_features(customers: DataFrame, usage: DataFrame, billing: DataFrame,
                    complaints: DataFrame) -> DataFrame:
     """One row per customer: ``customer_id``, ``churned`` and the numeric :data:`FEATURES`."""
@@ -71,9 +63,9 @@ def churn_features(customers: DataFrame, usage: DataFrame, billing: DataFrame,
         F.col("monthly_fee").cast("double").alias("monthly_fee"),
         F.col("tenure_months").cast("double").alias("tenure_months"),
         F.coalesce(F.col("age").cast("double"), F.lit(-1.0)).alias("age"),
-        _category_index("plan_name", domains.PLAN_NAMES).alias("plan_idx"),
-        _category_index("province", domains.PROVINCES).alias("province_idx"),
-        _category_index("contract_type", domains.CONTRACT_TYPES).alias("contract_idx"))
+        category_index("plan_name", domains.PLAN_NAMES).alias("plan_idx"),
+        category_index("province", domains.PROVINCES).alias("province_idx"),
+        category_index("contract_type", domains.CONTRACT_TYPES).alias("contract_idx"))
     joined = (base.join(u, "customer_id", "left").join(b, "customer_id", "left")
               .join(m, "customer_id", "left"))
     z = F.lit(0.0)
