@@ -21,20 +21,16 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column of ``df``: rows, NULL count and exact distinct non-NULL values.
 
-    One aggregation computes every column's figures; Catalyst expands the distinct
-    counts into a single partial-aggregated shuffle of (column, value) pairs.
+    Each column is read and counted by value on its own, so a column of few values shuffles
+    only those, and no row is copied for the sake of other columns.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count(F.col(c)).alias(f"filled_{i}") for i, c in enumerate(cols)]
-    aggs += [F.count_distinct(F.col(c)).alias(f"distinct_{i}") for i, c in enumerate(cols)]
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                        F.lit(i).alias("position"), F.col("rows").alias("rows"),
-                        (F.col("rows") - F.col(f"filled_{i}")).alias("null_count"),
-                        F.col(f"distinct_{i}").alias("distinct_values"))
-               for i, c in enumerate(cols)]
-    return one.select(F.inline(F.array(*entries)))
+    def profile(position: int, name: str) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+        return values.agg(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.lit(position).alias("position"),
+                          total("n").alias("rows"), total(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+                          F.count("value").alias("distinct_values"))
+    return union_all([profile(i, name) for i, name in enumerate(df.columns)])
 
 
 def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:

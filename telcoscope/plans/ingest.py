@@ -53,14 +53,15 @@ def raw_table_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
         check_schema(spark, data_dir, name)
         raw = read_raw(spark, data_dir, name)
         key = schemas.RECORD_KEYS.get(name)
-        deduped = raw.dropDuplicates([key]) if name in ("usage_sessions", "billing") else raw
+        once = (lambda df: df.dropDuplicates([key])) if name in ("usage_sessions", "billing") else (lambda df: df)
         col = schemas.DAY_COUNT_COLUMNS.get(name)
         curated_path = f"{out_dir}/curated/{name}"
         quarantine_path = f"{out_dir}/quarantine/{name}"
         if col is None:
-            good, bad = deduped, deduped.limit(0).withColumn("reason", F.lit(None).cast("string"))
+            good, bad = once(raw), raw.limit(0).withColumn("reason", F.lit(None).cast("string"))
         else:
-            good, bad = split_day_counts(deduped, col)
+            # Copies are alike, so both sides can drop their own after the split and few rows are shuffled twice.
+            good, bad = map(once, split_day_counts(raw, col))
         good.write.mode("overwrite").parquet(curated_path)
         bad.write.mode("overwrite").parquet(quarantine_path)
         read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
