@@ -4,8 +4,8 @@ The patterns find e-mail addresses, IPv4 addresses, card numbers with a valid ch
 and international phone numbers.  The semi-Markov conditional random field scores whole
 candidate spans of up to ``MOST_WORDS`` words by features of the span as a unit - how many
 digits it has, its shape, the words before it - and a dynamic program picks the best
-segmentation, boundaries and types together.  It adds card numbers that were mistyped,
-phone numbers without a country code and credentials.  Every word of a candidate holds a digit
+segmentation, boundaries and types together.  It adds card numbers that stand side by side or were
+mistyped after a word such as "card", phone numbers without a country code and credentials.  Every word of a candidate holds a digit
 or an at sign, so addresses spelled out with "at" and "dot" and numbers whose separators stand
 alone between spaces are not found.
 """
@@ -85,12 +85,13 @@ _CUES = {
 }
 _HEX = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_/+=-]{20,}")
 _NAME = re.compile(r"[A-Za-z_-]+[=:][\"']?")  # as in key="value"
+_CARD_NUMBER = re.compile(r"(?:[0-9][ -]?){15,18}[0-9]")
 # All tests run in linear time, as a word may be of any length.
 _SPAN_TESTS = (
     re.compile(r"[^@\s]+@[^@\s]+\.[^@\s.]+"),                 # an address
     re.compile(r"[^@]*@[^@]*"),                               # an at sign anywhere
     re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),             # a dotted quad
-    re.compile(r"(?:[0-9][ -]?){15,18}[0-9]"),                # 16 to 19 digits
+    _CARD_NUMBER,                                             # 16 to 19 digits
     re.compile(r"(?:[0-9]{4}[ -]){3}[0-9]{4}"),               # in groups of four
     re.compile(r"\+?\(?[0-9][ ().0-9/-]{6,20}[0-9]"),         # digits with phone separators
     re.compile(r"\+.*"),                                      # a country code
@@ -101,7 +102,7 @@ _SPAN_TESTS = (
     re.compile(r"[^0-9]*[0-9]+[.,][0-9]+[^0-9]*"),            # a decimal number
     _HEX,                                                     # a long code of letters and digits
 )
-_FEATURES = 1 + len(_SPAN_TESTS) + len(_CUES) + 3
+_FEATURES = 2 + len(_SPAN_TESTS) + len(_CUES) + 3
 
 
 def _trim(text: str, start: int, end: int) -> tuple[int, int]:
@@ -113,9 +114,10 @@ def _trim(text: str, start: int, end: int) -> tuple[int, int]:
 
 
 def span_features(span: str, before: str, words: int) -> list[float]:
-    """What the field knows of a candidate: tests of the whole span, cue words before it, its length in words."""
+    """What the field knows of a candidate: tests of the whole span, the check digit of a card number, cue words before it, its length in words."""
     lead = re.findall(r"[a-z_-]+", before.lower())[-2:]
-    return [1.0, *[float(test.fullmatch(span) is not None) for test in _SPAN_TESTS],
+    is_card = _CARD_NUMBER.fullmatch(span) is not None and has_valid_check_digit(_NOT_DIGITS.sub("", span))
+    return [1.0, float(is_card), *[float(test.fullmatch(span) is not None) for test in _SPAN_TESTS],
             *[float(any(word in cue for word in lead)) for cue in _CUES.values()], float(words == 1), float(words == 2), float(words > 2)]
 
 
@@ -174,14 +176,20 @@ def training_texts(count: int, seed: int = 11) -> list[tuple[str, list[Span]]]:
     digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
     pick = lambda *options: options[rng.integers(len(options))]
     code = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
+
+    def long_number(valid: bool) -> str:
+        number = digits(15)
+        number += pick(*[d for d in "0123456789" if has_valid_check_digit(number + d) == valid])
+        return pick("", " ", "-").join(number[i: i + 4] for i in range(0, 16, 4))
+
     makers = {
         "email": lambda: pick("", "mail ", "contact: ") + f"«{pick('ana', 'j.doe', 'info')}{digits(2)}@{pick('mail', 'post')}{digits(1)}.example.{pick('com', 'org')}»",
         "ip": lambda: pick("", "host ") + "«" + ".".join(str(rng.integers(1, 255)) for _ in range(4)) + "»",
-        "card": lambda: pick("", "card ", "visa: ") + "«" + pick(digits(16), f"{digits(4)} {digits(4)} {digits(4)} {digits(4)}", f"{digits(4)}-{digits(4)}-{digits(4)}-{digits(4)}") + "»",
+        "card": lambda: pick(f"«{long_number(True)}»", f"card «{long_number(True)}»", f"visa: «{long_number(True)}»", f"card «{long_number(False)}»"),
         "phone": lambda: pick("", "tel ", "call ") + "«" + pick(f"+1 ({digits(3)}) 555-{digits(4)}", f"({digits(3)}) 555-{digits(4)}", f"+44 {digits(2)} {digits(4)} {digits(4)}", f"{digits(3)}-555-{digits(4)}") + "»",
         "secret": lambda: pick("token = ", "secret: ", "api_key=", "password ") + f'"«{code(rng.integers(24, 48))}»"',
         None: lambda: pick(f"in {rng.integers(1900, 2030)}", f"{digits(2)}.{digits(2)} euro", f"{digits(rng.integers(1, 7))} times", f"2023-0{rng.integers(1, 9)}-1{rng.integers(0, 9)}",
-                           f"page {digits(3)} {digits(2)} {digits(4)}", f"chapter{digits(1)}", f"user @home{digits(1)}", f"order {digits(10)}", f"{digits(3)}, {digits(3)}, {digits(3)}"),
+                           f"page {digits(3)} {digits(2)} {digits(4)}", f"chapter{digits(1)}", f"user @home{digits(1)}", f"order {digits(10)}", f"{pick('order', 'batch', 'number', 'serial')} {long_number(False)}", long_number(False), f"{digits(3)}, {digits(3)}, {digits(3)}"),
     }
     texts = []
     for _ in range(count):
@@ -200,7 +208,7 @@ def training_texts(count: int, seed: int = 11) -> list[tuple[str, list[Span]]]:
 
 
 @lru_cache(maxsize=4)
-def train_field(examples: int = 250, passes: int = 80, penalty: float = 0.002) -> np.ndarray:
+def train_field(examples: int = 250, passes: int = 80, penalty: float = 0.0005) -> np.ndarray:
     """Weights ``(kind, feature)`` that maximise the likelihood of the labelled segmentations.
 
     All runs advance together through the forward and backward sums over segmentations.

@@ -147,6 +147,16 @@ def test_repetition_measures_equal_brute_force(docs, rows):
         assert got[i].label == 0.5
 
 
+def test_long_numbers_need_a_check_digit_or_a_cue():
+    # Made-up numbers: the first two pass the check digit, the others fail it.
+    weights = personal_data.train_field()
+    kinds = lambda text: [(kind, text[a:b]) for kind, a, b in personal_data.personal_spans(text, weights)[1]]
+    assert kinds("it reads 4000 0000 0000 0002 4000 0000 0000 0010 here") == [("card", "4000 0000 0000 0002"), ("card", "4000 0000 0000 0010")]
+    assert kinds("the order 4000000000000003 was late") == []
+    assert kinds("it reads 4000-0000-0000-0003 here") == []
+    assert kinds("pay with card 4000 0000 0000 0003 here") == [("card", "4000 0000 0000 0003")]
+
+
 def test_pattern_spans_and_edge_cases():
     text = "a@b.c_d@e.f x@y 1.2.3.4.5 256.1.1.1 or 4111 1111-1111 1111 or 4111111111111112 or +1 (555) 010-9999. @q.r"
     found = [(k, text[a:b]) for k, a, b in personal_data.pattern_spans(text)]
