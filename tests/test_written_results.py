@@ -100,3 +100,12 @@ def test_streams_and_the_rollup_resume(spark, stored, scratch):
         run = lambda: sorted(map(repr, getattr(jobs, job)(spark, stored, f"{scratch}/{job}").collect()))
         first, files = run(), part_files(f"{scratch}/{job}")
         assert run() == first and part_files(f"{scratch}/{job}") == files, job
+
+
+def test_streams_read_tables_stored_as_folders(spark, stored, scratch):
+    for name in ("plans", "customers", "usage_sessions", "billing", "complaints"):
+        spark.read.parquet(f"{stored}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/parts/{name}.parquet")
+    for job in ("streaming_monthly_billing_trend",):
+        parts, whole = (sorted(map(repr, getattr(jobs, job)(spark, folder, f"{scratch}/{job}/{i}").drop("recorded_at").collect()))
+                        for i, folder in enumerate([f"{scratch}/parts", stored]))
+        assert parts and parts == whole, job
