@@ -105,8 +105,8 @@ def test_streams_and_the_rollup_resume(spark, stored, scratch):
 def test_streams_read_tables_stored_as_folders(spark, stored, scratch):
     for name in ("plans", "customers", "usage_sessions", "billing", "complaints"):
         spark.read.parquet(f"{stored}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/parts/{name}.parquet")
-    for job in ("streaming_monthly_billing_trend", "streaming_network_usage_profile", "streaming_daily_network_windows", "streaming_allowance_alerts",
-                "usage_stream_ingest"):
+    for job in ("streaming_monthly_billing_trend", "streaming_network_usage_profile", "streaming_open_complaints", "streaming_daily_network_windows",
+                "streaming_allowance_alerts", "usage_stream_ingest"):
         parts, whole = (sorted(map(repr, getattr(jobs, job)(spark, folder, f"{scratch}/{job}/{i}").drop("recorded_at").collect()))
                         for i, folder in enumerate([f"{scratch}/parts", stored]))
         assert parts and parts == whole, job
