@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telcoscope.session import new_work_dir
+
 # Rules are a host, which stands for its subdomains too, and the start of a path.
 URL_RULES = {
     "com/": "allow",
@@ -113,8 +115,13 @@ def _with_features(urls: DataFrame, host: Column, path: Column) -> DataFrame:
 
 
 def train_url_model(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the classifier to ``(url, label)``; a few dozen rows of each kind are enough."""
-    return LogisticRegression(regParam=0.01, maxIter=50).fit(_with_features(labelled, *url_parts(F.col("url"))).select("features", "label"))
+    """Fit the classifier to ``(url, label)``; a few dozen rows of each kind are enough.
+
+    The model is saved and loaded: its training summary holds the session, which may not reach the tasks.
+    """
+    path = f"{new_work_dir(labelled.sparkSession, 'url_model')}/model"
+    LogisticRegression(regParam=0.01, maxIter=50).fit(_with_features(labelled, *url_parts(F.col("url"))).select("features", "label")).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = URL_RULES, labelled: DataFrame | None = None) -> DataFrame:

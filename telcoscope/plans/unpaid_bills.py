@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -94,8 +94,9 @@ def unpaid_bill_prediction(customers: DataFrame, churn_dates: DataFrame, billing
                 .repartition(partitions, "bill_id").sortWithinPartitions("bill_id"))
     forest = RandomForestClassifier(labelCol="unpaid", featuresCol="features", numTrees=40, maxDepth=5, minInstancesPerNode=25, maxBins=64,
                                     bootstrap=False, featureSubsetStrategy="onethird", seed=seed)
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(training)
-    model.write().overwrite().save(f"{model_dir}/model")
+    trained = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(training)
+    trained.write().overwrite().save(f"{model_dir}/model")
+    model = PipelineModel.load(f"{model_dir}/model")  # without the training summary, which holds the session and may not reach the tasks
 
     scores = (model.transform(features.where(F.col("bill_date") >= F.lit(first_day)))
               .select("bill_id", vector_to_array("probability")[1].alias("unpaid_score"), (F.col("paid") == 0).cast("double").alias("unpaid")))

@@ -5,6 +5,8 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from telcoscope import schemas
 from telcoscope.plans.unpaid_bills import known_history, unpaid_bill_prediction
@@ -57,3 +59,10 @@ def test_nothing_to_learn_from(spark, data_root, scratch):
     customers, churn_dates, billing, complaints, usage = _tables(spark, data_root)
     with pytest.raises(ValueError, match="nothing to learn from"):
         unpaid_bill_prediction(customers, churn_dates, billing.where("bill_date >= DATE'2023-11-01'"), complaints, usage, scratch)
+
+
+def test_scores_after_rows_were_counted_on_the_way(spark, data_root, scratch):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    tables = [spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("customers", "churn_dates", "billing", "complaints", "usage_sessions")]
+    assert seen.get["n"] == 3 and unpaid_bill_prediction(*tables, scratch).count() > 0
