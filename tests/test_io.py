@@ -127,3 +127,12 @@ def test_exported_tables_load_from_csv_and_answer_sql(spark, data_root, scratch)
     from_csv = runs.sql_query(spark, loaded, joined.format("usage")).first().n
     assert from_csv == runs.sql_query(spark, source, joined.format("usage")).first().n > 0
     assert loaded.complaints.count() == source.complaints.count()
+
+
+def test_tables_are_written_in_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 2)
+    df = spark.createDataFrame(ROWS, schemas.RAW_COMPLAINTS).coalesce(1)
+    counts = sinks.export_dataset(spark, {"complaints": df}, scratch).collect()
+    back = sinks.read_csv(spark, f"{scratch}/complaints", df.schema)
+    assert [r.row_count for r in counts] == [3] and len(back.inputFiles()) == 2
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
