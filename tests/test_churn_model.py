@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from telcoscope import jobs
 from telcoscope.plans import churn_model as cm
 from telcoscope.plans import customer_profile as cp
 from telcoscope.sources.tables import read_tables
@@ -56,3 +57,9 @@ def test_scoring_ranks_active_customers(spark, trained):
     quiet_scores = [v for k, v in s.items() if k in quiet_ids]
     if risky_scores and quiet_scores:
         assert sum(risky_scores) / len(risky_scores) > sum(quiet_scores) / len(quiet_scores)
+
+
+def test_scoring_without_a_model_trains_on_stored_features(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_model_dir", lambda *_: str(tmp_path))
+    ranked = jobs.churn_scoring(spark, os.path.join(data_root, "sf0.001"))
+    assert ranked.count() > 0 and spark.read.parquet(f"{tmp_path}/features").columns[2:] == cm.FEATURES
