@@ -122,18 +122,24 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     counts = {row.length: row.n for row in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # capacity rows at most
     plan = plan_sequences(counts, capacity)
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = (pieces.join(by_task.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count"), ["length", "task"])
-                .withColumn("number", F.col("number") + F.col("before")))
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    numbered = pieces.drop("ids").join(by_task.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count"), ["length", "task"])
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    key = ["task", "number"] if with_ids else []  # with the length, these name a piece
 
     def place(batches):
         order = plan[:, 0] << 48 | plan[:, 1] if len(plan) else plan
         for batch in batches:
-            length, number = (batch.column(n).to_numpy() for n in ("length", "number"))
+            length, number, earlier = (batch.column(n).to_numpy() for n in ("length", "number", "before"))
+            number = number + earlier
             _, first, per, sequence, offset = plan[np.searchsorted(order, length << 48 | number, side="right") - 1].T
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(sequence + (number - first) // per), pa.array(offset + (number - first) % per * length)],
-                [*columns, "sequence_id", "offset"])
-
-    return numbered.select(*columns, "number").mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids + ", sequence_id long, offset long")
+                [*(batch.column(c) for c in columns + key), pa.array(sequence + (number - first) // per), pa.array(offset + (number - first) % per * length)],
+                [*columns, *key, "sequence_id", "offset"])
+
+    placed = numbered.select(*columns, "task", "number", "before").mapInArrow(
+        place, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", task int, number long" * with_ids + ", sequence_id long, offset long")
+    if not with_ids:
+        return placed
+    # The token ids are most of the data: they join last, as a stream that is neither sorted nor sent through Python.
+    return (pieces.select("length", *key, "ids").join(placed.hint("shuffle_hash"), ["length", *key])
+            .select(*columns, "ids", "sequence_id", "offset"))

@@ -219,6 +219,12 @@ def test_packing_keeps_every_token(docs, rows):
     assert filled.max() <= 128 and len(filled) <= 1.05 * pieces.length.sum() / 128 + 1
 
 
+def test_packed_token_ids_are_not_sent_through_python_again(docs, capsys):
+    packing.pack_documents(docs, queries.default_tokenizer(), capacity=128, with_ids=True).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line]
+    assert steps and not any(" ids#" in line for line in steps)
+
+
 def test_tokenizer_treats_odd_characters_like_the_original():
     path = queries.default_tokenizer()
     texts = ["ÀÉ×÷ß Ç", "it’s IT'S a×b", "x<|endoftext|>y", "½ Œ é ΑΣ 12a_b c", "", "!!a1"]
