@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from telcoscope.operators import approx, quality
+from telcoscope.operators import approx, dedup, quality
 from telcoscope.plans.summary import executive_summary
 from telcoscope.sources.tables import read_tables
 from tests.fixture_tables import edge_tables, rows
@@ -117,3 +117,10 @@ def test_hot_key_join_equals_plain_join(spark):
         got = sorted(map(repr, hot_key_join(facts, dim, "k", how, 0.05).collect()))
         want = sorted(map(repr, facts.join(dim, "k", how).collect()))
         assert got == want
+
+
+def test_large_tables_lose_their_copies_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    records = spark.range(6000).select((F.col("id") % 5000).cast("string").alias("record_id"), (F.col("id") % 5000 % 7).alias("value"))
+    parts = dedup.one_per_key(records, "record_id").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert parts.sum() == 5000 and parts.max() < 200
