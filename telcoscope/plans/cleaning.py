@@ -32,8 +32,11 @@ def in_canonical_spelling(column: str, values: list[str]) -> Column:
 
 
 def _with_reason(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Facts with ``outcome``: kept, or why the record is set aside."""
-    known = customers.select("customer_id", F.lit(True).alias("known"))
+    """Facts with ``outcome``: kept, or why the record is set aside.
+
+    Each task holds its share of the customer ids in memory, never all of them, and the facts pass by unsorted.
+    """
+    known = customers.select("customer_id", F.lit(True).alias("known")).hint("shuffle_hash")
     reason = F.when(F.col("customer_id").isNull(), NO_CUSTOMER).when(F.col("known").isNull(), UNKNOWN_CUSTOMER).otherwise(KEPT)
     return facts.join(known, "customer_id", "left").select(*facts.columns, reason.alias("outcome"))
 

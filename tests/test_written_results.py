@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from telcoscope import jobs, schemas
-from telcoscope.plans.cleaning import cleaned_dataset_build, read_cleaned, read_set_aside
+from telcoscope.plans.cleaning import KEPT, NO_CUSTOMER, UNKNOWN_CUSTOMER, _with_reason, cleaned_dataset_build, read_cleaned, read_set_aside
 from telcoscope.plans.runs import csv_report_script_run, report_cells, script_queries
 from telcoscope.sources.sinks import export_dataset
 from telcoscope.sources.tables import Tables, read_tables
@@ -110,3 +110,12 @@ def test_streams_read_tables_stored_as_folders(spark, stored, scratch):
         parts, whole = (sorted(map(repr, getattr(jobs, job)(spark, folder, f"{scratch}/{job}/{i}").drop("recorded_at").collect()))
                         for i, folder in enumerate([f"{scratch}/parts", stored]))
         assert parts and parts == whole, job
+
+
+def test_no_task_holds_all_customer_ids_while_facts_are_checked(spark, capsys):
+    facts = spark.createDataFrame([(1, "a"), (2, "x"), (3, None)], "fact_id long, customer_id string")
+    judged = _with_reason(facts, spark.createDataFrame([("a",), ("b",)], "customer_id string"))
+    judged.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+    assert {r.fact_id: r.outcome for r in judged.collect()} == {1: KEPT, 2: UNKNOWN_CUSTOMER, 3: NO_CUSTOMER}
